@@ -1,0 +1,24 @@
+-- Clean daily bars: per symbol and trading date in the instrument's zone,
+-- the valid bar delivered last (latest fetched_at, then greatest delivery_id).
+-- NaN is recognised by its text form, which does not depend on filter pushdown.
+WITH typed AS (
+  SELECT r.symbol, r.bar_time, r.delivery_id, r.fetched_at, r.volume,
+         CASE WHEN r.open::VARCHAR ILIKE '%nan%' THEN NULL ELSE r.open END AS open,
+         CASE WHEN r.high::VARCHAR ILIKE '%nan%' THEN NULL ELSE r.high END AS high,
+         CASE WHEN r.low::VARCHAR ILIKE '%nan%' THEN NULL ELSE r.low END AS low,
+         CASE WHEN r.close::VARCHAR ILIKE '%nan%' THEN NULL ELSE r.close END AS close,
+         CASE WHEN r.dividends::VARCHAR ILIKE '%nan%' THEN NULL ELSE r.dividends END AS dividends,
+         CASE WHEN r.stock_splits::VARCHAR ILIKE '%nan%' THEN NULL ELSE r.stock_splits END AS stock_splits,
+         coalesce(i.zone, 'UTC') AS zone
+  FROM raw_bars r LEFT JOIN instruments i ON i.symbol = r.symbol
+), valid AS (
+  SELECT *, CAST(timezone(zone, bar_time) AS DATE) AS date
+  FROM typed
+  WHERE open > 0 AND high > 0 AND low > 0 AND close > 0 AND high >= low
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY symbol, date ORDER BY fetched_at DESC, delivery_id DESC) AS rn
+  FROM valid
+)
+SELECT symbol, date, open, high, low, close, volume, dividends, stock_splits, fetched_at
+FROM ranked WHERE rn = 1
