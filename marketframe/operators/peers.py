@@ -35,11 +35,13 @@ def attach_peers(spine: DataFrame, bars: DataFrame, peers: Sequence[str], column
 
     A spine date without a peer bar gets NULLs; nothing is filled.
     """
-    return spine.join(bounded_by_calendar(peer_table(bars, peers, columns)), TIME, "left")
+    table = peer_table(bars, peers, columns)
+    added = [c for c in table.columns if c != TIME]
+    return spine.join(bounded_by_calendar(table), TIME, "left").select(*spine.columns, *added)
 
 
 def market_return(returns: DataFrame, market: str = "^QMX") -> DataFrame:
     """Each row's return beside the market's return on the same date, and the excess."""
     mkt = returns.where(F.col("symbol") == market).select(TIME, F.col("returns").alias("market_return"))
-    out = returns.join(bounded_by_calendar(mkt), TIME, "left")
+    out = returns.join(bounded_by_calendar(mkt), TIME, "left").select(*returns.columns, "market_return")
     return out.withColumn("excess_return", F.col("returns") - F.col("market_return"))

@@ -88,7 +88,7 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     market = bars.where(F.col("symbol") == MARKET).select("date", F.col("close").alias("close_qmx"))
     from marketframe.operators.asof import bounded_by_calendar
 
-    spine = bars.select("symbol", "date").join(bounded_by_calendar(market), "date", "left")
+    spine = bars.select("symbol", "date").join(bounded_by_calendar(market), "date", "left").select("symbol", "date", "close_qmx")
     return W.forward_fill(spine, ["close_qmx"], suffix="_filled").select("symbol", "date", "close_qmx", "close_qmx_filled")
 
 

@@ -20,11 +20,25 @@ def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> No
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
+def table_location(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> str:
+    """Folder of a table under the session's warehouse directory."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}.db/{name}"
+
+
 def save_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite table ``database.name`` with ``df`` (data and schema) and return it read back."""
+    """Overwrite table ``database.name`` with ``df`` (data and schema) and return it read back.
+
+    The table is written to its warehouse folder by path, so an overwrite
+    also succeeds when files remain from a session whose catalog is gone.
+    """
     spark = df.sparkSession
     ensure_database(spark, database)
-    writer = df.write.mode("overwrite").option("overwriteSchema", "true").format("parquet")
+    writer = (
+        df.write.mode("overwrite")
+        .option("overwriteSchema", "true")
+        .option("path", table_location(spark, name, database))
+        .format("parquet")
+    )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(qualified(name, database))
