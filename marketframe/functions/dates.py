@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -18,7 +20,7 @@ def utc_wall_clock(ts: Column | str) -> Column:
     A plain cast to ``timestamp_ntz`` would use the session zone; going through
     epoch microseconds gives the same result in every session.
     """
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch_ntz())
 
 
 def local_date(ts: Column | str, zone: Column | str) -> Column:
