@@ -109,20 +109,25 @@ def _latest(df: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
     )
 
 
-def ingest_bars(raw: DataFrame, instruments: DataFrame) -> DataFrame:
-    """The clean daily bars table: one valid, latest-delivered bar per (symbol, date).
+def daily_winners(raw: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Per (symbol, trading date) the valid bar delivered last, with its delivery.
 
     Two aggregation levels: first per (symbol, bar_time), which removes the bulk
     of repeated deliveries without a join; then the zone is attached to the
     reduced rows and the winner per (symbol, trading date) is taken. The max is
-    associative, so the two levels give the same winner as one.
+    associative, so the two levels give the same winner as one. Columns: the
+    bar values, fetched_at, delivery_id and the packed ``_rank``.
     """
-    payload = list(BAR_VALUE_COLUMNS) + ["fetched_at"]
+    payload = list(BAR_VALUE_COLUMNS) + ["fetched_at", "delivery_id"]
     ranked = valid_bars(raw).withColumn("_rank", delivery_rank())
     per_instant = _latest(ranked, ["symbol", "bar_time"], payload)
     dated = with_zone(per_instant, instruments).withColumn("date", local_date("bar_time", "zone"))
-    per_day = _latest(dated, ["symbol", "date"], payload)
-    return per_day.select(
+    return _latest(dated, ["symbol", "date"], payload)
+
+
+def bars_columns(df: DataFrame) -> DataFrame:
+    """The clean bars table's columns; NaN dividends and splits become NULL."""
+    return df.select(
         "symbol",
         "date",
         *PRICE_COLUMNS,
@@ -133,6 +138,11 @@ def ingest_bars(raw: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
+def ingest_bars(raw: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The clean daily bars table: one valid, latest-delivered bar per (symbol, date)."""
+    return bars_columns(daily_winners(raw, instruments))
+
+
 def scan_bars(
     raw: DataFrame,
     instruments: DataFrame,

@@ -42,6 +42,13 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, name: st
     return spark.read.schema(schema).parquet(path)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 class LandedTables:
     """The landed tables of one folder, each read with its declared schema."""
 
@@ -53,13 +60,19 @@ class LandedTables:
         return read_declared(self.spark, table_path(self.data_dir, name), schemas.INPUTS[name], name)
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The same table as a streaming source with the declared schema."""
+        """The same table as a streaming source with the declared schema.
+
+        A table landed as a folder of files streams file by file; a table
+        landed as one file streams from its folder, filtered to that file.
+        """
         path = table_path(self.data_dir, name)
         check_schema(self.spark.read.parquet(path).schema, schemas.INPUTS[name], name)
         reader = self.spark.readStream.schema(schemas.INPUTS[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(path)
+        if _is_dir(self.spark, path):
+            return reader.parquet(path)
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.data_dir)
 
     def raw_bars(self) -> DataFrame:
         return self.read("raw_bars")
