@@ -30,26 +30,26 @@ def describe(df: DataFrame, cols: Sequence[str], keys=KEYS, approx: bool = False
     Exact quartiles interpolate linearly between order statistics at
     ``p * (count - 1)``; each exact group holds one series' values of one
     column. ``approx=True`` uses ``percentile_approx`` (rank error about
-    ``count / accuracy``) for groups too large to sort in one task.
+    ``count / accuracy``) for groups too large to hold in one task. All
+    columns are summarised in one aggregate per series, and only the small
+    result is turned into one row per column.
     """
-    v = F.col("value")
-    q = F.percentile_approx(v, list(QUARTILES), accuracy) if approx else F.percentile(v, list(QUARTILES))
-    out = (
-        long_values(df, cols, keys)
-        .groupBy(*keys, "column")
-        .agg(
-            F.count(v).alias("count"),
-            F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"),
-            q.alias("_q"),
-            F.max(v).alias("max"),
+    aggs, entries = [], []
+    for i, c in enumerate(cols):
+        v = F.col(c).cast("double")
+        q = F.percentile_approx(v, list(QUARTILES), accuracy) if approx else F.percentile(v, list(QUARTILES))
+        aggs += [
+            F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
+            F.min(v).alias(f"lo{i}"), q.alias(f"q{i}"), F.max(v).alias(f"hi{i}"),
+        ]
+        entries.append(
+            F.struct(
+                F.lit(c).alias("column"), F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
+                F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"), F.col(f"q{i}")[0].alias("q25"),
+                F.col(f"q{i}")[1].alias("median"), F.col(f"q{i}")[2].alias("q75"), F.col(f"hi{i}").alias("max"),
+            )
         )
-    )
-    return out.select(
-        *keys, "column", "count", "mean", "std", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"), "max",
-    )
+    return df.groupBy(*keys).agg(*aggs).select(*keys, F.inline(F.array(*entries)))
 
 
 def grouped_profile(df: DataFrame, col: str = "returns", name: str = "return", keys=KEYS, time=TIME) -> DataFrame:

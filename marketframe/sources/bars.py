@@ -72,41 +72,16 @@ def valid_bars(raw: DataFrame) -> DataFrame:
     return raw.where(violation().isNull())
 
 
-_TWO_POW_64 = 18446744073709551616
-_TWO_POW_63 = 9223372036854775808
-_TWO_POW_60 = 1152921504606846976
-_D38 = "decimal(38,0)"
-
-
-def _dec(n: int) -> Column:
-    return F.lit(str(n)).cast(_D38)
-
-
-def delivery_rank() -> Column:
-    """Order of deliveries as one exact number: ``fetched_at``, then ``delivery_id``.
-
-    Both 64-bit keys are packed into a ``decimal(38,0)`` (fetched_at's epoch
-    microseconds in the high bits, the signed delivery id offset to unsigned in
-    the low 64 bits). A single numeric ordering key lets Spark run the winner
-    selection as a hash aggregate with a map-side partial step; a struct key
-    would force a sort of every raw row.
-    """
-    hi = (F.unix_micros("fetched_at").cast(_D38) + _dec(_TWO_POW_60)) * _dec(_TWO_POW_64)
-    lo = F.col("delivery_id").cast(_D38) + _dec(_TWO_POW_63)
-    return (hi + lo).cast(_D38)
-
-
 def _latest(df: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
-    """Per key, the payload of the row with the greatest ``_rank``.
+    """Per key, the row with the greatest (fetched_at, delivery_id), then payload.
 
-    ``max_by`` with a numeric ordering is a plain hash aggregate with a partial
-    step, so repeated deliveries of a hot symbol collapse before any shuffle.
-    Rows with equal rank come from one delivery and are verbatim copies.
+    ``max`` over a struct led by the two ordering keys is an aggregate with a
+    map-side partial step (sort based, since the buffer is a struct), so
+    repeated deliveries of a hot symbol collapse before the shuffle. Trailing
+    payload fields only order verbatim copies, which are equal anyway.
     """
-    r = F.col("_rank")
-    return df.groupBy(*keys).agg(
-        *[F.max_by(c, r).alias(c) for c in payload], F.max(r).alias("_rank")
-    )
+    order = ["fetched_at", "delivery_id"] + [c for c in payload if c not in ("fetched_at", "delivery_id")]
+    return df.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_w")).select(*keys, "_w.*")
 
 
 def daily_winners(raw: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -116,11 +91,10 @@ def daily_winners(raw: DataFrame, instruments: DataFrame) -> DataFrame:
     of repeated deliveries without a join; then the zone is attached to the
     reduced rows and the winner per (symbol, trading date) is taken. The max is
     associative, so the two levels give the same winner as one. Columns: the
-    bar values, fetched_at, delivery_id and the packed ``_rank``.
+    bar values, fetched_at and delivery_id.
     """
     payload = list(BAR_VALUE_COLUMNS) + ["fetched_at", "delivery_id"]
-    ranked = valid_bars(raw).withColumn("_rank", delivery_rank())
-    per_instant = _latest(ranked, ["symbol", "bar_time"], payload)
+    per_instant = _latest(valid_bars(raw), ["symbol", "bar_time"], payload)
     dated = with_zone(per_instant, instruments).withColumn("date", local_date("bar_time", "zone"))
     return _latest(dated, ["symbol", "date"], payload)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.schemas import BAR_VALUE_COLUMNS
-from marketframe.sources.bars import _latest, bars_columns, daily_winners, delivery_rank, quarantine_bars
+from marketframe.sources.bars import _latest, bars_columns, daily_winners, quarantine_bars
 from marketframe.sources.catalog import DEFAULT_DATABASE
 
 STATE_FORMAT = "v1"
@@ -90,8 +90,7 @@ class BarStore:
             combined = stored.select(*STORE_COLUMNS, "bucket").unionByName(incoming)
         else:
             combined = incoming
-        ranked = combined.withColumn("_rank", delivery_rank())
-        merged = _latest(ranked, ["symbol", "date"], [*BAR_VALUE_COLUMNS, "fetched_at", "delivery_id", "bucket"])
+        merged = _latest(combined, ["symbol", "date"], [*BAR_VALUE_COLUMNS, "fetched_at", "delivery_id", "bucket"])
         (
             merged.select(*STORE_COLUMNS, "bucket")
             .write.mode("overwrite")

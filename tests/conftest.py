@@ -19,6 +19,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.marketframe.stateTag", os.path.basename(scratch))
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
     )
     session = builder.getOrCreate()
