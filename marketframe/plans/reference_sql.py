@@ -300,3 +300,295 @@ ASOF LEFT JOIN (SELECT release_date, obs_date FROM reduced WHERE series_id = 'XC
 ASOF LEFT JOIN (SELECT release_date, value FROM reduced WHERE series_id = 'XCPI' AND value IS NOT NULL) v
   ON b.date >= v.release_date""",
 )
+
+_DESCRIBED = ["open", "high", "low", "close", "volume", "dividends", "stock_splits", "returns"]
+
+DESCRIBE_BARS = _with(
+    CLEAN_BARS_CTE,
+    """
+described AS (
+  SELECT b.symbol, b.date, b.open, b.high, b.low, b.close, CAST(b.volume AS DOUBLE) AS volume,
+         b.dividends, b.stock_splits, r.returns
+  FROM bars b JOIN (SELECT symbol, date,
+      CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS returns
+      FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY date)) r USING (symbol, date)
+)""",
+    select="\nUNION ALL\n".join(
+        f"""SELECT symbol, '{c}' AS column, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std,
+  min({c}) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS median,
+  quantile_cont({c}, 0.75) AS q75, max({c}) AS max FROM described GROUP BY symbol"""
+        for c in _DESCRIBED
+    ),
+)
+
+GROUPED_PROFILE = _with(
+    CLEAN_BARS_CTE,
+    RETURNS_CTE,
+    select="""SELECT symbol, CAST(year(date) AS INT) AS year, CAST(month(date) AS INT) AS month, count(returns) AS n,
+  min(returns) AS min_return, max(returns) AS max_return, avg(returns) AS mean_return, var_samp(returns) AS var_return
+FROM rets GROUP BY ALL""",
+)
+
+HISTOGRAM = _with(
+    CLEAN_BARS_CTE,
+    RETURNS_CTE,
+    """
+st AS (SELECT symbol, min(returns) AS lo, max(returns) AS hi, (max(returns) - min(returns)) / 20.0 AS w
+       FROM rets WHERE returns IS NOT NULL GROUP BY symbol),
+binned AS (SELECT r.symbol, CASE WHEN st.w = 0 THEN 1
+                  ELSE least(20, 1 + CAST(floor((r.returns - st.lo) / st.w) AS INT)) END AS bin
+           FROM rets r JOIN st USING (symbol) WHERE r.returns IS NOT NULL),
+counts AS (SELECT symbol, bin, count(*) AS c FROM binned GROUP BY ALL)""",
+    select="""SELECT st.symbol, CAST(g.bin AS INT) AS bin, st.lo + (g.bin - 1) * st.w AS lower, st.lo + g.bin * st.w AS upper,
+  coalesce(c.c, 0) AS count
+FROM st CROSS JOIN (SELECT range AS bin FROM range(1, 21)) g
+LEFT JOIN counts c ON c.symbol = st.symbol AND c.bin = g.bin""",
+)
+
+QUANTILE_HISTOGRAM = _with(
+    CLEAN_BARS_CTE,
+    RETURNS_CTE,
+    select="""SELECT symbol, CAST(bin AS INT) AS bin, min(returns) AS lower, max(returns) AS upper, count(*) AS count
+FROM (SELECT symbol, returns, ntile(10) OVER (PARTITION BY symbol ORDER BY returns, date) AS bin
+      FROM rets WHERE returns IS NOT NULL) GROUP BY ALL""",
+)
+
+DISTRIBUTION_SHAPE = _with(
+    CLEAN_BARS_CTE,
+    RETURNS_CTE,
+    """
+mom AS (SELECT symbol, count(*) AS n, avg(d * d) AS m2, avg(d * d * d) AS m3, avg(d * d * d * d) AS m4
+        FROM (SELECT symbol, returns - avg(returns) OVER (PARTITION BY symbol) AS d
+              FROM rets WHERE returns IS NOT NULL) GROUP BY symbol)""",
+    select="""SELECT symbol, n,
+  CASE WHEN n >= 3 AND m2 > 0 THEN m3 / pow(m2, 1.5) END AS skewness,
+  CASE WHEN n >= 3 AND m2 > 0 THEN m4 / (m2 * m2) - 3 END AS excess_kurtosis,
+  CASE WHEN n >= 3 AND m2 > 0 THEN n / 6.0 * (pow(m3 / pow(m2, 1.5), 2) + pow(m4 / (m2 * m2) - 3, 2) / 4) END AS jarque_bera
+FROM mom""",
+)
+
+ACF = _with(
+    CLEAN_BARS_CTE,
+    RETURNS_CTE,
+    """
+x AS (SELECT symbol, date, returns - avg(returns) OVER (PARTITION BY symbol) AS d,
+             count(*) OVER (PARTITION BY symbol) AS n
+      FROM rets WHERE returns IS NOT NULL),
+lags AS (SELECT x.symbol, x.n, k.lag, x.d * lag(x.d, k.lag) OVER (PARTITION BY x.symbol, k.lag ORDER BY x.date) AS prod
+         FROM x CROSS JOIN (SELECT CAST(range AS INT) AS lag FROM range(1, 21)) k),
+den AS (SELECT symbol, sum(d * d) AS s FROM x GROUP BY symbol)""",
+    select="""SELECT l.symbol, l.lag, l.n, CASE WHEN den.s <> 0 THEN coalesce(sum(l.prod), 0) / den.s END AS acf,
+  1.96 / sqrt(l.n) AS band
+FROM lags l JOIN den USING (symbol) WHERE l.lag < l.n GROUP BY l.symbol, l.lag, l.n, den.s""",
+)
+
+MEAN_RETURN = _with(
+    CLEAN_BARS_CTE,
+    RETURNS_CTE,
+    SPLIT_CTE,
+    select="SELECT symbol, count(returns) AS n, avg(returns) AS mean_return FROM split_rows WHERE split = 'val' GROUP BY symbol",
+)
+
+MEAN_FORECAST = _with(
+    CLEAN_BARS_CTE,
+    RETURNS_CTE,
+    SPLIT_CTE,
+    """
+mu AS (SELECT symbol, avg(returns) AS m, max(date) AS last_train FROM split_rows WHERE split = 'train'
+       GROUP BY symbol HAVING count(returns) > 0)""",
+    select="""SELECT symbol, CAST(last_train + CAST(k AS INT) AS DATE) AS date, m AS returns
+FROM mu CROSS JOIN (SELECT range AS k FROM range(1, 101)) g""",
+)
+
+CONFORMAL_INTERVALS = _with(
+    CLEAN_BARS_CTE,
+    RETURNS_CTE,
+    SPLIT_CTE,
+    """
+mu AS (SELECT symbol, avg(CASE WHEN split = 'train' THEN returns END) AS m FROM split_rows GROUP BY symbol),
+scores AS (SELECT s.symbol, abs(s.returns - mu.m) AS score,
+                  row_number() OVER (PARTITION BY s.symbol ORDER BY abs(s.returns - mu.m)) AS rk,
+                  count(*) OVER (PARTITION BY s.symbol) AS n
+           FROM split_rows s JOIN mu USING (symbol) WHERE s.split = 'val' AND s.returns IS NOT NULL),
+q AS (SELECT symbol, max(CASE WHEN rk = ((n + 1) * 9 + 9) // 10 AND ((n + 1) * 9 + 9) // 10 <= n THEN score END) AS q
+      FROM scores GROUP BY symbol)""",
+    select="""SELECT s.symbol, s.date, mu.m AS prediction, mu.m - q.q AS lower, mu.m + q.q AS upper, s.returns AS actual
+FROM split_rows s JOIN mu USING (symbol) LEFT JOIN q USING (symbol) WHERE s.split = 'test'""",
+)
+
+WALK_FORWARD = _with(
+    CLEAN_BARS_CTE,
+    RETURNS_CTE,
+    SPLIT_CTE,
+    select="""SELECT symbol, date, split, returns AS actual, prediction FROM (
+  SELECT *, avg(returns) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prediction
+  FROM split_rows) WHERE split IN ('val', 'test')""",
+)
+
+FORECAST_REPORT_CTE = f"""
+report AS (
+  SELECT f.run_id, f.model_name, f.symbol, CAST(f.ds AS DATE) AS date,
+         {_nan_null('returns', 'f')}, {_nan_null('returns_lower', 'f')}, {_nan_null('returns_upper', 'f')},
+         s.returns AS actual
+  FROM forecast_runs f JOIN split_rows s ON s.symbol = f.symbol AND s.date = CAST(f.ds AS DATE) AND s.split = 'val'
+)"""
+
+FORECAST_VALIDATION_REPORT = _with(CLEAN_BARS_CTE, RETURNS_CTE, SPLIT_CTE, FORECAST_REPORT_CTE, select="SELECT * FROM report")
+
+
+def _metrics(by: str, coverage: bool = True, source: str = "report") -> str:
+    cov = (
+        ", avg(CASE WHEN returns_lower IS NOT NULL AND returns_upper IS NOT NULL THEN "
+        "CASE WHEN returns_lower <= actual AND actual <= returns_upper THEN 1.0 ELSE 0.0 END END) AS coverage"
+        if coverage
+        else ""
+    )
+    return f"""SELECT {by}, count(*) AS n,
+  avg(CASE WHEN abs(returns) + abs(actual) = 0 THEN 0.0 ELSE 2 * abs(returns - actual) / (abs(returns) + abs(actual)) END) AS smape,
+  avg(abs(returns - actual)) AS mae, sqrt(avg((returns - actual) * (returns - actual))) AS rmse{cov}
+FROM {source} WHERE returns IS NOT NULL AND actual IS NOT NULL GROUP BY {by}"""
+
+
+FORECAST_METRICS = _with(
+    CLEAN_BARS_CTE, RETURNS_CTE, SPLIT_CTE, FORECAST_REPORT_CTE, select=_metrics("run_id, model_name, symbol")
+)
+
+FORECAST_METRICS_BY_HORIZON = _with(
+    CLEAN_BARS_CTE,
+    RETURNS_CTE,
+    SPLIT_CTE,
+    FORECAST_REPORT_CTE,
+    """
+stepped AS (SELECT r.*, CAST(r.date - s.first_day + 1 AS INT) AS step FROM report r
+            JOIN (SELECT run_id, min(CAST(ds AS DATE)) AS first_day FROM forecast_runs GROUP BY run_id) s USING (run_id))""",
+    select=_metrics("model_name, step", source="stepped"),
+)
+
+FORECAST_VS_BASELINE = _with(
+    CLEAN_BARS_CTE,
+    RETURNS_CTE,
+    SPLIT_CTE,
+    FORECAST_REPORT_CTE,
+    """
+mu AS (SELECT symbol, avg(returns) AS mu FROM split_rows WHERE split = 'train' GROUP BY symbol)""",
+    select="""SELECT run_id, model_name, symbol, count(*) AS n, avg(abs(returns - actual)) AS mae_model,
+  avg(abs(mu - actual)) AS mae_baseline,
+  CASE WHEN avg(abs(mu - actual)) <> 0 THEN 1 - avg(abs(returns - actual)) / avg(abs(mu - actual)) END AS skill
+FROM report JOIN mu USING (symbol)
+WHERE returns IS NOT NULL AND actual IS NOT NULL AND mu IS NOT NULL GROUP BY run_id, model_name, symbol""",
+)
+
+SELECT_BEST_MODEL = _with(
+    CLEAN_BARS_CTE,
+    RETURNS_CTE,
+    SPLIT_CTE,
+    FORECAST_REPORT_CTE,
+    f"""
+pooled AS ({_metrics("symbol, model_name", coverage=False)})""",
+    select="""SELECT symbol, model_name, n, smape, mae,
+  CAST(row_number() OVER (PARTITION BY symbol ORDER BY smape, mae, model_name) AS INT) AS rank FROM pooled""",
+)
+
+_BAR_VALUES = ["open", "high", "low", "close", "volume", "dividends", "stock_splits"]
+
+SCORE_TEST_SPLIT = _with(
+    CLEAN_BARS_CTE,
+    RETURNS_CTE,
+    SPLIT_CTE,
+    """
+lagged AS (SELECT b.symbol, b.date, """
+    + ", ".join(f"lag(b.{c}) OVER w AS {c}" for c in _BAR_VALUES)
+    + """ FROM bars b WINDOW w AS (PARTITION BY b.symbol ORDER BY b.date)),
+test AS (SELECT l.*, s.returns FROM lagged l JOIN split_rows s USING (symbol, date) WHERE s.split = 'test'),
+weights AS (SELECT model_id, """
+    + ", ".join(f"max(CASE WHEN term = '{c}' THEN weight END) AS w_{c}" for c in ["intercept", *_BAR_VALUES])
+    + """ FROM model_weights GROUP BY model_id)""",
+    select="SELECT w.model_id, t.symbol, t.date, t.returns AS actual, coalesce(w.w_intercept, 0)"
+    + "".join(f" + CASE WHEN w.w_{c} IS NULL THEN 0 ELSE w.w_{c} * t.{c} END" for c in _BAR_VALUES)
+    + " AS predictions FROM test t CROSS JOIN weights w",
+)
+
+
+def _resample(unit: str) -> str:
+    return _with(
+        CLEAN_BARS_CTE,
+        select=f"""SELECT symbol, CAST(date_trunc('{unit}', date) AS DATE) AS period_start, count(*) AS n_days,
+  arg_min(open, date) AS open, max(high) AS high, min(low) AS low, arg_max(close, date) AS close,
+  CAST(sum(volume) AS BIGINT) AS volume FROM bars GROUP BY ALL""",
+    )
+
+
+RESAMPLE_WEEKLY = _resample("week")
+RESAMPLE_MONTHLY = _resample("month")
+
+REGULARIZE_CALENDAR = _with(
+    CLEAN_BARS_CTE,
+    """
+ext AS (SELECT b.symbol, min(b.date) AS lo, max(b.date) AS hi, any_value(i.exchange) AS exchange
+        FROM bars b LEFT JOIN instruments i USING (symbol) GROUP BY b.symbol),
+cal AS (SELECT e.symbol, CAST(d.generate_series AS DATE) AS date
+        FROM ext e, generate_series(e.lo, e.hi, INTERVAL 1 DAY) d
+        WHERE (e.exchange = 'CRY' OR isodow(d.generate_series) <= 5)
+          AND NOT EXISTS (SELECT 1 FROM exchange_holidays h
+                          WHERE h.exchange = e.exchange AND h.holiday_date = CAST(d.generate_series AS DATE))),
+days AS (SELECT symbol, date FROM cal UNION SELECT symbol, date FROM bars)""",
+    select="""SELECT d.symbol, d.date, b.date IS NULL AS is_filled, p.close, p.volume
+FROM days d LEFT JOIN bars b USING (symbol, date)
+ASOF LEFT JOIN bars p ON p.symbol = d.symbol AND d.date >= p.date""",
+)
+
+EVENT_DISTANCE = _with(
+    CLEAN_BARS_CTE,
+    """
+ev AS (SELECT DISTINCT e.symbol, e.event_date, lower(trim(e.kind)) AS kind,
+              CAST(timezone(coalesce(i.zone, 'UTC'), e.announced_at) AS DATE) AS announced
+       FROM corporate_events e LEFT JOIN instruments i USING (symbol)
+       WHERE lower(trim(e.kind)) IN ('earnings', 'dividend'))""",
+    select="""SELECT b.symbol, b.date,
+  CAST(b.date - (SELECT max(event_date) FROM ev WHERE ev.symbol = b.symbol AND kind = 'earnings' AND event_date <= b.date) AS INT) AS days_since_earnings,
+  CAST((SELECT min(event_date) FROM ev WHERE ev.symbol = b.symbol AND kind = 'earnings' AND event_date >= b.date AND announced <= b.date) - b.date AS INT) AS days_until_earnings,
+  CAST(b.date - (SELECT max(event_date) FROM ev WHERE ev.symbol = b.symbol AND kind = 'dividend' AND event_date <= b.date) AS INT) AS days_since_dividend,
+  CAST((SELECT min(event_date) FROM ev WHERE ev.symbol = b.symbol AND kind = 'dividend' AND event_date >= b.date AND announced <= b.date) - b.date AS INT) AS days_until_dividend
+FROM bars b""",
+)
+
+PERIOD_AVERAGE = _with(
+    CLEAN_BARS_CTE,
+    """
+earn AS (SELECT DISTINCT symbol, event_date FROM corporate_events WHERE lower(trim(kind)) = 'earnings'),
+periods AS (SELECT symbol, event_date AS period_end,
+                   CAST(lag(event_date) OVER (PARTITION BY symbol ORDER BY event_date) + 1 AS DATE) AS period_start
+            FROM earn)""",
+    select="""SELECT p.symbol, p.period_end, p.period_start, count(q.close) AS n_days, avg(q.close) AS avg_close
+FROM periods p LEFT JOIN bars q ON q.symbol = '^QMX' AND q.date BETWEEN p.period_start AND p.period_end
+WHERE p.period_start IS NOT NULL GROUP BY p.symbol, p.period_end, p.period_start""",
+)
+
+ATTACH_PEERS = _with(
+    CLEAN_BARS_CTE,
+    """
+peer AS (SELECT date, """
+    + ", ".join(f"{c} AS {c}_qmx" for c in _BAR_VALUES)
+    + """, CASE WHEN lag(close) OVER (ORDER BY date) <> 0 THEN close / lag(close) OVER (ORDER BY date) - 1 END AS returns_qmx
+         FROM bars WHERE symbol = '^QMX')""",
+    select="SELECT b.symbol, b.date, "
+    + ", ".join(f"p.{c}_qmx" for c in _BAR_VALUES)
+    + ", p.returns_qmx FROM bars b LEFT JOIN peer p USING (date)",
+)
+
+SEASONAL_DECOMPOSE = _with(
+    CLEAN_BARS_CTE,
+    """
+t AS (SELECT symbol, date, close,
+             CASE WHEN count(close) OVER c = 5 THEN avg(close) OVER c END AS trend,
+             (row_number() OVER w - 1) % 5 AS phase
+      FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY date),
+                       c AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)),
+pm AS (SELECT symbol, phase, avg(close - trend) AS m FROM t GROUP BY symbol, phase),
+full_pm AS (SELECT s.symbol, ph.phase, pm.m FROM (SELECT DISTINCT symbol FROM t) s
+            CROSS JOIN (SELECT range AS phase FROM range(0, 5)) ph LEFT JOIN pm USING (symbol, phase)),
+adj AS (SELECT symbol, phase, CASE WHEN count(m) OVER (PARTITION BY symbol) = 5
+                                   THEN m - avg(m) OVER (PARTITION BY symbol) END AS seasonal FROM full_pm)""",
+    select="""SELECT t.symbol, t.date, t.trend, a.seasonal, t.close - t.trend - a.seasonal AS residual
+FROM t JOIN adj a ON a.symbol = t.symbol AND a.phase = t.phase""",
+)
