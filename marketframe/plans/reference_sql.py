@@ -592,3 +592,54 @@ adj AS (SELECT symbol, phase, CASE WHEN count(m) OVER (PARTITION BY symbol) = 5
     select="""SELECT t.symbol, t.date, t.trend, a.seasonal, t.close - t.trend - a.seasonal AS residual
 FROM t JOIN adj a ON a.symbol = t.symbol AND a.phase = t.phase""",
 )
+
+
+def _macro_names() -> list[str]:
+    return [c for s in NATIONAL_SERIES for c in (f"date_{series_suffix(s)}", f"value_{series_suffix(s)}")]
+
+
+_PEER_COLUMNS = [f"{c}_qmx" for c in _BAR_VALUES] + ["returns_qmx"]
+
+FEATURES_CTE = f"""
+macro AS ({_asof_macro_select(">=")}),
+peer AS (SELECT date, {", ".join(f"{c} AS {c}_qmx" for c in _BAR_VALUES)},
+         CASE WHEN lag(close) OVER (ORDER BY date) <> 0 THEN close / lag(close) OVER (ORDER BY date) - 1 END AS returns_qmx
+         FROM bars WHERE symbol = '^QMX'),
+features AS (
+  SELECT b.symbol, b.date, {", ".join(f"b.{c}" for c in _BAR_VALUES)},
+         CASE WHEN b.close <> 0 THEN lead(b.close) OVER (PARTITION BY b.symbol ORDER BY b.date) / b.close - 1 END AS returns,
+         {", ".join(f"m.{c}" for c in _macro_names())}, {", ".join(f"p.{c}" for c in _PEER_COLUMNS)}
+  FROM bars b JOIN macro m USING (symbol, date) LEFT JOIN peer p ON p.date = b.date
+)"""
+
+BUILD_FEATURE_TABLE = _with(CLEAN_BARS_CTE, RELEASES_CTE, FEATURES_CTE, select="SELECT * FROM features")
+
+TRAINING_CTE = f"""
+training AS (
+  SELECT symbol, date, {", ".join(f"lag({c}) OVER w AS {c}" for c in _BAR_VALUES)},
+         CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS returns,
+         {", ".join(f"lag({c}) OVER w AS {c}" for c in _macro_names() + _PEER_COLUMNS)},
+         CASE WHEN row_number() OVER w <= floor(count(*) OVER p * 0.7::DOUBLE) THEN 'train'
+              WHEN row_number() OVER w <= floor(count(*) OVER p * 0.7::DOUBLE) + floor(count(*) OVER p * 0.15::DOUBLE) THEN 'val'
+              ELSE 'test' END AS split
+  FROM features WINDOW w AS (PARTITION BY symbol ORDER BY date), p AS (PARTITION BY symbol)
+)"""
+
+BUILD_TRAINING_TABLES = _with(CLEAN_BARS_CTE, RELEASES_CTE, FEATURES_CTE, TRAINING_CTE, select="SELECT * FROM training")
+
+_CORRELATED = ["returns", "open", "close", "volume", "returns_qmx", "value_xinfl10", "value_xjobless", "value_xpolrate"]
+
+CORRELATION_MATRIX = _with(
+    CLEAN_BARS_CTE,
+    RELEASES_CTE,
+    FEATURES_CTE,
+    TRAINING_CTE,
+    select="\nUNION ALL\n".join(
+        f"""SELECT symbol, '{a}' AS col_a, '{b}' AS col_b, regr_count({b}, {a}) AS n,
+  CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0
+       THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END AS corr
+FROM training GROUP BY symbol"""
+        for i, a in enumerate(_CORRELATED)
+        for b in _CORRELATED[i + 1:]
+    ),
+)
