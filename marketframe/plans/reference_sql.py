@@ -643,3 +643,113 @@ FROM training GROUP BY symbol"""
         for b in _CORRELATED[i + 1:]
     ),
 )
+
+# Maintained incrementally or by a stream, the bars table ends equal to a full ingest.
+BARS_INCREMENTAL_MERGE = INGEST_BARS
+STREAM_BARS_INGEST = INGEST_BARS
+
+SCORE_INCREMENTAL = _with(
+    CLEAN_BARS_CTE,
+    """
+w AS (SELECT """
+    + ", ".join(f"coalesce(max(CASE WHEN term = '{c}' THEN weight END), 0) AS w_{c}" for c in ["intercept", *_BAR_VALUES])
+    + ", " + ", ".join(f"max(CASE WHEN term = '{c}' THEN 1 ELSE 0 END) AS u_{c}" for c in _BAR_VALUES)
+    + """ FROM model_weights WHERE model_id = 'ridge_v1'),
+prev AS (SELECT symbol, date, lag(date) OVER o AS prev_date, """
+    + ", ".join(f"lag({c}) OVER o AS {c}" for c in _BAR_VALUES)
+    + """ FROM bars WINDOW o AS (PARTITION BY symbol ORDER BY date))""",
+    select="SELECT p.symbol, p.date, p.prev_date, w.w_intercept"
+    + "".join(f" + CASE WHEN w.u_{c} = 1 THEN w.w_{c} * p.{c} ELSE 0 END" for c in _BAR_VALUES)
+    + " AS predictions FROM prev p CROSS JOIN w WHERE p.prev_date IS NOT NULL",
+)
+
+MACRO_INDICATORS = _with(
+    CLEAN_BARS_CTE,
+    RELEASES_CTE,
+    f"""
+macro AS ({_asof_macro_select(">=")}),
+days AS (SELECT date, value_xpolrate, value_xinfl10, value_xmort30, value_xmort15 FROM macro WHERE symbol = '^QMX'),
+gdp AS (SELECT obs_date, release_date, value FROM releases WHERE series_id = 'XGDP-REAL'),
+known AS (SELECT d.date, g.obs_date, arg_max_null(g.value, g.release_date) AS v
+          FROM days d JOIN gdp g ON g.release_date <= d.date GROUP BY d.date, g.obs_date),
+top3 AS (SELECT date, list(v ORDER BY obs_date DESC) AS vs, count(*) AS k,
+                count(*) FILTER (WHERE v IS NOT NULL) AS k_ok
+         FROM (SELECT *, row_number() OVER (PARTITION BY date ORDER BY obs_date DESC) AS rn FROM known)
+         WHERE rn <= 3 GROUP BY date)""",
+    select="""SELECT d.date, d.value_xpolrate - d.value_xinfl10 AS real_rate, d.value_xmort30 - d.value_xmort15 AS mortgage_spread,
+  CAST(CASE WHEN t.k = 3 AND t.k_ok = 3 THEN CASE WHEN t.vs[1] < t.vs[2] AND t.vs[2] < t.vs[3] THEN 1 ELSE 0 END END AS INT) AS recession
+FROM days d LEFT JOIN top3 t USING (date)""",
+)
+
+ATTACH_FUNDAMENTALS = _with(
+    CLEAN_BARS_CTE,
+    """
+rep AS (SELECT r.*, CAST(timezone(coalesce(i.zone, 'UTC'), r.filed_at) AS DATE) AS filed_date
+        FROM company_reports r LEFT JOIN instruments i USING (symbol)),
+spine AS (SELECT b.symbol, b.date, b.close FROM bars b WHERE b.symbol IN (SELECT symbol FROM rep)),
+latest_version AS (
+          SELECT s.symbol, s.date, r.period_end, r.eps, r.cash, r.rating,
+                 row_number() OVER (PARTITION BY s.symbol, s.date, r.period_end ORDER BY r.filed_at DESC, r.report_id DESC) AS v
+          FROM spine s JOIN rep r ON r.symbol = s.symbol AND r.filed_date <= s.date),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY period_end DESC) AS k
+           FROM latest_version WHERE v = 1),
+state AS (SELECT symbol, date,
+                 CASE WHEN count(*) FILTER (WHERE k <= 4) = 4 AND count(eps) FILTER (WHERE k <= 4) = 4
+                      THEN sum(eps) FILTER (WHERE k <= 4) END AS eps_ttm,
+                 max(cash) FILTER (WHERE k = 1) AS cash, max(rating) FILTER (WHERE k = 1) AS rating
+          FROM ranked GROUP BY symbol, date),
+pe AS (SELECT s.symbol, s.date, st.eps_ttm, CASE WHEN st.eps_ttm > 0 THEN s.close / st.eps_ttm END AS pe_ttm,
+              st.cash, st.rating
+       FROM spine s LEFT JOIN state st USING (symbol, date))""",
+    select="""SELECT symbol, date, eps_ttm, pe_ttm,
+  CASE WHEN avg(pe_ttm) OVER (PARTITION BY date) <> 0 THEN pe_ttm / avg(pe_ttm) OVER (PARTITION BY date) END AS pe_relative,
+  cash, rating FROM pe""",
+)
+
+
+def _ols2_select(table: str, y: str, a: str, b: str, keys: str, intercept: bool, dof: int) -> str:
+    """Two-regressor least squares per group as SQL over centred (or raw) second moments."""
+    if intercept:
+        m = "covar_pop"
+        s = {k: f"{m}({u}, {v})" for k, (u, v) in {
+            "s11": (a, a), "s12": (a, b), "s22": (b, b), "t1": (a, y), "t2": (b, y), "syy": (y, y)}.items()}
+    else:
+        s = {k: f"avg({u} * {v})" for k, (u, v) in {
+            "s11": (a, a), "s12": (a, b), "s22": (b, b), "t1": (a, y), "t2": (b, y), "syy": (y, y)}.items()}
+    agg = ", ".join(f"{v} AS {k}" for k, v in s.items())
+    return f"""
+SELECT {keys}, n, b1, b1 / sqrt(greatest(n * (syy - b1 * t1 - b2 * t2), 0) / (n - {dof}) / n * s22 / det) AS t1_stat
+FROM (SELECT *, CASE WHEN det > 1e-12 * s11 * s22 AND s11 > 0 AND s22 > 0 THEN (s22 * t1 - s12 * t2) / det END AS b1,
+                CASE WHEN det > 1e-12 * s11 * s22 AND s11 > 0 AND s22 > 0 THEN (s11 * t2 - s12 * t1) / det END AS b2
+      FROM (SELECT *, s11 * s22 - s12 * s12 AS det FROM (
+            SELECT {keys}, count(*) AS n, {agg} FROM {table}
+            WHERE {y} IS NOT NULL AND {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY {keys})))"""
+
+
+ADF_TEST = _with(
+    CLEAN_BARS_CTE,
+    """
+y AS (SELECT symbol, date, ln(close) AS y, lag(ln(close)) OVER w AS y1,
+             ln(close) - lag(ln(close)) OVER w AS dy FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY date)),
+reg AS (SELECT *, lag(dy) OVER (PARTITION BY symbol ORDER BY date) AS dy1 FROM y),
+fit AS (""" + _ols2_select("reg", "dy", "y1", "dy1", "symbol", True, 3) + ")",
+    select="""SELECT s.symbol, coalesce(f.n, 0) AS n_obs, CASE WHEN f.n >= 10 THEN f.b1 END AS gamma,
+  CASE WHEN f.n >= 10 THEN f.t1_stat END AS adf_stat
+FROM (SELECT DISTINCT symbol FROM bars) s LEFT JOIN fit f USING (symbol)""",
+)
+
+COINTEGRATION = _with(
+    CLEAN_BARS_CTE,
+    """
+pairs AS (SELECT b.symbol, b.date, ln(b.close) AS y, ln(q.close) AS x
+          FROM bars b JOIN bars q ON q.symbol = '^QMX' AND q.date = b.date WHERE b.symbol <> '^QMX'),
+step1 AS (SELECT symbol, count(*) AS n_common, regr_intercept(y, x) AS alpha, regr_slope(y, x) AS beta
+          FROM pairs GROUP BY symbol),
+res AS (SELECT p.symbol, p.date, p.y - s.alpha - s.beta * p.x AS e FROM pairs p JOIN step1 s USING (symbol)),
+d AS (SELECT symbol, date, lag(e) OVER w AS e1, e - lag(e) OVER w AS de FROM res WINDOW w AS (PARTITION BY symbol ORDER BY date)),
+reg AS (SELECT *, lag(de) OVER (PARTITION BY symbol ORDER BY date) AS de1 FROM d),
+fit AS (""" + _ols2_select("reg", "de", "e1", "de1", "symbol", False, 2) + ")",
+    select="""SELECT s.symbol, s.n_common, CASE WHEN s.n_common >= 20 THEN s.alpha END AS alpha,
+  CASE WHEN s.n_common >= 20 THEN s.beta END AS beta, CASE WHEN s.n_common >= 20 THEN f.t1_stat END AS eg_stat
+FROM step1 s LEFT JOIN fit f USING (symbol)""",
+)
