@@ -136,34 +136,31 @@ def approx_quantiles(df: DataFrame, col: str = "returns", probs=(0.01, 0.05, 0.5
 def correlation_matrix(df: DataFrame, cols: Sequence[str], keys=KEYS) -> DataFrame:
     """Pairwise-complete Pearson correlation for each ordered pair (a before b), long form.
 
-    One aggregate computes ``regr_count``/``regr_sxx``/``regr_syy``/``regr_sxy``
-    for every pair; a pair with NULL on either side is skipped, which is the
-    pairwise-complete rule. Zero variance or fewer than two pairs give NULL.
+    Each row is turned into one (pair, x, y) entry per column pair, and one
+    aggregate per (series, pair) takes ``regr_count``, ``regr_sxx``,
+    ``regr_syy`` and ``regr_sxy``; a pair with NULL on either side is skipped,
+    which is the pairwise-complete rule. The entries exist only inside the map
+    stage: the partial aggregate leaves one small buffer per series and pair
+    before the shuffle, and four small aggregates compile to tight code where
+    one aggregate with a hundred would not. Zero variance or fewer than two
+    pairs give NULL.
     """
     cols = list(cols)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    d = {c: F.col(c).cast("double") for c in cols}
-    aggs = []
-    for j, (a, b) in enumerate(pairs):
-        aggs += [
-            F.regr_count(d[b], d[a]).alias(f"n{j}"),
-            F.regr_sxy(d[b], d[a]).alias(f"sxy{j}"),
-            F.regr_sxx(d[b], d[a]).alias(f"sxx{j}"),
-            F.regr_syy(d[b], d[a]).alias(f"syy{j}"),
-        ]
-    wide = df.groupBy(*keys).agg(*aggs)
     entries = F.array(
         *[
-            F.struct(
-                F.lit(a).alias("col_a"),
-                F.lit(b).alias("col_b"),
-                F.col(f"n{j}").alias("n"),
-                F.when(F.col(f"n{j}") >= 2, pearson(F.col(f"sxy{j}"), F.col(f"sxx{j}"), F.col(f"syy{j}"))).alias("corr"),
-            )
-            for j, (a, b) in enumerate(pairs)
+            F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).cast("double").alias("_x"), F.col(b).cast("double").alias("_y"))
+            for a, b in pairs
         ]
     )
-    return wide.select(*keys, F.inline(entries))
+    x, y = F.col("_x"), F.col("_y")
+    stats = df.select(*keys, F.inline(entries)).groupBy(*keys, "col_a", "col_b").agg(
+        F.regr_count(y, x).alias("n"), F.regr_sxy(y, x).alias("_sxy"), F.regr_sxx(y, x).alias("_sxx"), F.regr_syy(y, x).alias("_syy")
+    )
+    return stats.select(
+        *keys, "col_a", "col_b", "n",
+        F.when(F.col("n") >= 2, pearson(F.col("_sxy"), F.col("_sxx"), F.col("_syy"))).alias("corr"),
+    )
 
 
 def autocorrelation(df: DataFrame, col: str = "returns", max_lag: int = 20, keys=KEYS, time=TIME) -> DataFrame:
