@@ -90,11 +90,15 @@ def daily_winners(raw: DataFrame, instruments: DataFrame) -> DataFrame:
     Two aggregation levels: first per (symbol, bar_time), which removes the bulk
     of repeated deliveries without a join; then the zone is attached to the
     reduced rows and the winner per (symbol, trading date) is taken. The max is
-    associative, so the two levels give the same winner as one. Columns: the
+    associative, so the two levels give the same winner as one. The reduced
+    rows (at most one per symbol and instant, so no symbol is hot any more) are
+    hash-partitioned by symbol: the second level and every later per-symbol
+    window then need no further shuffle, and a sort-merge join with a large
+    instruments table reuses that partitioning. Columns: the
     bar values, fetched_at and delivery_id.
     """
     payload = list(BAR_VALUE_COLUMNS) + ["fetched_at", "delivery_id"]
-    per_instant = _latest(valid_bars(raw), ["symbol", "bar_time"], payload)
+    per_instant = _latest(valid_bars(raw), ["symbol", "bar_time"], payload).repartition("symbol")
     dated = with_zone(per_instant, instruments).withColumn("date", local_date("bar_time", "zone"))
     return _latest(dated, ["symbol", "date"], payload)
 
