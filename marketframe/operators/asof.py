@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.names import series_suffix, unique_mapping
+from marketframe.operators.sizing import checked_broadcast
 from marketframe.operators.windows import KEYS, TIME, forward_fill
 
 
@@ -31,14 +32,14 @@ def macro_column_names(series: Sequence[str]) -> list[tuple[str, str, str]]:
     return [(s, f"date_{mapping[s]}", f"value_{mapping[s]}") for s in series]
 
 
-def bounded_by_calendar(df: DataFrame) -> DataFrame:
-    """Broadcast a table with at most one row per calendar date.
+def bounded_by_calendar(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """A table with at most one row per calendar date, broadcast after a size check.
 
-    Such a table has a proven bound independent of the data size: about 366
-    rows per year of span (a century is under 40,000 rows), so it is safe to
-    ship to every executor and spares the large side a shuffle.
+    Such a table is bounded by the time span, not by the data size (about 366
+    rows per year), so it normally fits; :func:`checked_broadcast` measures it
+    and falls back to Spark's join selection when it does not.
     """
-    return F.broadcast(df)
+    return checked_broadcast(df, max_bytes)
 
 
 def _last_release_day(reduced: DataFrame) -> Column:

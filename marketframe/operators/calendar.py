@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.operators.sizing import checked_broadcast
 from marketframe.operators.windows import KEYS, TIME
 
 ALL_DAYS_EXCHANGES = ("CRY",)
@@ -33,7 +34,7 @@ def business_days(extent: DataFrame, instruments: DataFrame, holidays: DataFrame
 
     Every day for all-days exchanges (crypto); otherwise Monday to Friday minus
     the exchange's holidays. Symbols without an instruments row get Monday to
-    Friday. ``holidays`` is a small fixed table, broadcast to the explode.
+    Friday. ``holidays`` is a small fixed table, broadcast after a size check.
     """
     ex = extent.join(instruments.select("symbol", "exchange"), "symbol", "left")
     days = ex.select(
@@ -42,7 +43,7 @@ def business_days(extent: DataFrame, instruments: DataFrame, holidays: DataFrame
     every_day = F.col("exchange").isin(list(ALL_DAYS_EXCHANGES))
     days = days.where(every_day | (F.weekday(TIME) < 5))
     hol = holidays.select("exchange", F.col("holiday_date").alias(TIME)).distinct()
-    days = days.join(F.broadcast(hol), ["exchange", TIME], "left_anti")
+    days = days.join(checked_broadcast(hol), ["exchange", TIME], "left_anti")
     return days.select("symbol", TIME)
 
 

@@ -15,6 +15,7 @@ from marketframe.operators import evaluate as EV
 from marketframe.operators import forecast as FC
 from marketframe.operators import models as M
 from marketframe.operators import splits
+from marketframe.operators.sizing import checked_broadcast
 from marketframe.operators import windows as W
 from marketframe.plans.bars import MARKET, clean_bars
 from marketframe.plans.features import lazy_training_rows
@@ -131,11 +132,12 @@ def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     train = _split_returns(spark, data_dir).where(F.col("split") == "train")
     train = train.join(t.instruments().select("symbol", "exchange"), "symbol", "left")
     hol = t.exchange_holidays().select("exchange", F.col("holiday_date").alias("_h")).distinct()
+    holidays = checked_broadcast(hol.withColumn("after_holiday", F.lit(1)))
 
     def after_holiday(df: DataFrame) -> DataFrame:
         prev_weekday = F.when(F.weekday("date") == 0, F.date_sub("date", 3)).otherwise(F.date_sub("date", 1))
         d = df.withColumn("_h", prev_weekday)
-        flagged = d.join(F.broadcast(hol.withColumn("after_holiday", F.lit(1))), ["exchange", "_h"], "left")
+        flagged = d.join(holidays, ["exchange", "_h"], "left")
         return flagged.withColumn("after_holiday", F.coalesce("after_holiday", F.lit(0))).drop("_h")
 
     fc = FC.seasonal_forecast(train, after_holiday, horizon=100)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.operators.sizing import checked_broadcast
 from marketframe.streaming.store import BarStore, _exists
 
 
@@ -48,7 +49,7 @@ def apply_deliveries(raw: DataFrame, instruments: DataFrame, store: BarStore, ba
             )
             group = pending.where(in_range)
             rows = raw.where(ts_range)
-            batch_raw = rows.join(F.broadcast(group.select("delivery_id")), "delivery_id", "left_semi")
+            batch_raw = rows.join(checked_broadcast(group.select("delivery_id")), "delivery_id", "left_semi")
             label = str(start)
             store.apply_raw(batch_raw, instruments, label)
             group.withColumn("batch", F.lit(label)).write.mode("append").parquet(store.log_path)

@@ -2,7 +2,7 @@
 
 For each symbol and trading day the prediction uses the symbol's previous
 bar. Per micro-batch: the bars table (the per-symbol state of latest bars) is
-upserted first; rows older than the newest date already stored for their
+upserted first, reading only the partitions of the batch's symbols; rows older than the newest date already stored for their
 symbol are routed to a late-rows output; then every affected symbol is
 rescored from its earliest incoming date on, because a late or revised bar
 changes its own prediction's input and the next bar's. Predictions are
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.evaluate import linear_predictions
+from marketframe.operators.sizing import checked_broadcast
 from marketframe.schemas import BAR_VALUE_COLUMNS
 from marketframe.sources.bars import daily_winners
 from marketframe.streaming.store import BarStore, _exists
@@ -39,7 +40,7 @@ class PredictionSink:
             touched = fresh.select("bucket").distinct()
             kept = (
                 spark.read.parquet(self.path)
-                .join(F.broadcast(touched), "bucket", "left_semi")
+                .join(checked_broadcast(touched), "bucket", "left_semi")
                 .join(starts, "symbol", "left")
                 .where(F.col("_start").isNull() | (F.col("date") < F.col("_start")))
                 .drop("_start")
@@ -57,15 +58,17 @@ def score_batch(batch: DataFrame, batch_id: int, instruments: DataFrame, store:
     spark = store.spark
     batch = batch.persist()
     winners = daily_winners(batch, instruments).select("symbol", "date").checkpoint(eager=True)
+    affected = checked_broadcast(winners.select("symbol").distinct().withColumn("bucket", store.bucket()))
     if _exists(spark, store.bars_path):
-        newest = spark.read.parquet(store.bars_path).groupBy("symbol").agg(F.max("date").alias("_newest"))
+        mine = spark.read.parquet(store.bars_path).join(affected, ["bucket", "symbol"], "left_semi")
+        newest = mine.groupBy("symbol").agg(F.max("date").alias("_newest"))
         late = winners.join(newest, "symbol").where(F.col("date") < F.col("_newest")).drop("_newest")
         late.withColumn("batch", F.lit(f"{batch_id:012d}")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch").parquet(sink.late_path)
     store.apply_raw(batch, instruments, f"{batch_id:012d}")
     starts = winners.groupBy("symbol").agg(F.min("date").alias("_start"))
-    bars = spark.read.parquet(store.bars_path).join(F.broadcast(starts.select("symbol")), "symbol", "left_semi")
+    bars = spark.read.parquet(store.bars_path).join(affected, ["bucket", "symbol"], "left_semi")
     w = Window.partitionBy("symbol").orderBy("date")
     prev = bars.select(
         "symbol", "date", F.lag("date").over(w).alias("prev_date"), *[F.lag(c).over(w).alias(c) for c in BAR_VALUE_COLUMNS]

@@ -1,9 +1,10 @@
 """A bars table maintained by key-wise upserts.
 
-The table is Parquet, partitioned by a hash bucket of the symbol. An upsert
-reads only the buckets its rows touch, keeps per (symbol, date) the bar with
-the greatest (fetched_at, delivery_id), and rewrites just those buckets with
-a dynamic partition overwrite. Because the kept bar is a maximum, applying a
+The table is Parquet, partitioned by the year of the date and a hash bucket
+of the symbol. An upsert reads only the partitions its rows touch (most
+deliveries repeat and correct recent weeks, so mostly the current year),
+keeps per (symbol, date) the bar with the greatest (fetched_at, delivery_id),
+and rewrites just those partitions with a dynamic partition overwrite. Because the kept bar is a maximum, applying a
 batch twice, or batches in another grouping, gives the same table: replays
 after a restart are harmless.
 """
@@ -16,11 +17,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.operators.sizing import checked_broadcast
 from marketframe.schemas import BAR_VALUE_COLUMNS
 from marketframe.sources.bars import _latest, bars_columns, daily_winners, quarantine_bars
 from marketframe.sources.catalog import DEFAULT_DATABASE
 
-STATE_FORMAT = "v1"
+STATE_FORMAT = "v2"
 STORE_COLUMNS = ["symbol", "date", *BAR_VALUE_COLUMNS, "fetched_at", "delivery_id"]
 
 
@@ -83,19 +85,20 @@ class BarStore:
 
     def upsert(self, winners: DataFrame) -> None:
         """Merge per-(symbol, date) winners (``daily_winners`` output) into the table."""
-        incoming = winners.select(*STORE_COLUMNS).withColumn("bucket", self.bucket())
+        parts = ["year", "bucket"]
+        incoming = winners.select(*STORE_COLUMNS).withColumns({"year": F.year("date"), "bucket": self.bucket()})
         if self.has_bars():
-            touched = incoming.select("bucket").distinct()
-            stored = self.spark.read.parquet(self.bars_path).join(F.broadcast(touched), "bucket", "left_semi")
-            combined = stored.select(*STORE_COLUMNS, "bucket").unionByName(incoming)
+            touched = checked_broadcast(incoming.select(*parts).distinct())
+            stored = self.spark.read.parquet(self.bars_path).join(touched, parts, "left_semi")
+            combined = stored.select(*STORE_COLUMNS, *parts).unionByName(incoming)
         else:
             combined = incoming
-        merged = _latest(combined, ["symbol", "date"], [*BAR_VALUE_COLUMNS, "fetched_at", "delivery_id", "bucket"])
+        merged = _latest(combined, ["symbol", "date"], [*BAR_VALUE_COLUMNS, "fetched_at", "delivery_id", *parts])
         (
-            merged.select(*STORE_COLUMNS, "bucket")
+            merged.select(*STORE_COLUMNS, *parts)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
+            .partitionBy(*parts)
             .parquet(self.bars_path)
         )
 
