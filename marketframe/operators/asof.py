@@ -163,9 +163,8 @@ def asof_join(
     """
     by = list(by)
     payload = F.struct(*[F.col(c) for c in columns])
-    rows_left = left.select(
-        "*", F.col(left_time).alias("_t"), F.lit(1).alias("_side"), F.lit(None).cast(right.select(payload.alias("p")).schema["p"].dataType).alias("_p")
-    )
+    payload_type = right.select(payload.alias("p")).schema["p"].dataType
+    rows_left = left.select("*", F.col(left_time).alias("_t"), F.lit(1).alias("_side"), F.lit(None).cast(payload_type).alias("_p"))
     rows_right = right.select(
         *[F.col(k) for k in by],
         F.col(right_time).alias("_t"),

@@ -58,8 +58,9 @@ def regularize(bars: DataFrame, instruments: DataFrame, holidays: DataFrame, col
     cols = list(cols)
     extent = bars.groupBy("symbol").agg(F.min(TIME).alias("first_date"), F.max(TIME).alias("last_date"))
     cal = business_days(extent, instruments, holidays)
+    bar_type = bars.select(F.struct(*cols).alias("b")).schema["b"].dataType
     u = bars.select("symbol", TIME, F.struct(*cols).alias("_bar"), F.lit(True).alias("_has")).unionByName(
-        cal.select("symbol", TIME, F.lit(None).cast(bars.select(F.struct(*cols).alias("b")).schema["b"].dataType).alias("_bar"), F.lit(False).alias("_has"))
+        cal.select("symbol", TIME, F.lit(None).cast(bar_type).alias("_bar"), F.lit(False).alias("_has"))
     )
     w = Window.partitionBy("symbol").orderBy(TIME, "_has")
     run = w.rowsBetween(Window.unboundedPreceding, 0)

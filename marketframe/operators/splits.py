@@ -29,15 +29,16 @@ def chronological_split(
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     n_train = F.floor(n.cast("double") * F.lit(float(train)))
     n_val = F.floor(n.cast("double") * F.lit(float(val)))
-    label = (
-        F.when(rn <= n_train, "train")
-        .when(rn <= n_train + gap, "gap")
-        .when(rn <= n_train + gap + n_val, "val")
-        .when(rn <= n_train + 2 * gap + n_val, "gap")
-        .otherwise("test")
-    )
     if gap == 0:
         label = F.when(rn <= n_train, "train").when(rn <= n_train + n_val, "val").otherwise("test")
+    else:
+        label = (
+            F.when(rn <= n_train, "train")
+            .when(rn <= n_train + gap, "gap")
+            .when(rn <= n_train + gap + n_val, "val")
+            .when(rn <= n_train + 2 * gap + n_val, "gap")
+            .otherwise("test")
+        )
     return df.withColumn(out, label)
 
 

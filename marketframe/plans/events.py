@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.dates import local_date
 from marketframe.operators import events as E
-from marketframe.operators.asof import attach_macro, bounded_by_calendar
+from marketframe.operators.asof import asof_join, attach_macro
 from marketframe.operators.peers import attach_peers as attach_peer_columns
 from marketframe.plans.bars import MARKET, clean_bars
 from marketframe.plans.macro import reduced_releases
@@ -45,8 +45,6 @@ def attach_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_average(spark: SparkSession, data_dir: str) -> DataFrame:
     t = LandedTables(spark, data_dir)
     earnings = _clean_events(t).where(F.col("kind") == "earnings").select("symbol", "event_date").distinct()
-    from pyspark.sql import Window
-
     w = Window.partitionBy("symbol").orderBy("event_date")
     periods = earnings.select(
         "symbol", F.col("event_date").alias("period_end"), F.date_add(F.lag("event_date").over(w), 1).alias("period_start")
@@ -64,8 +62,6 @@ def macro_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps = E.vintage_snapshots(gdp, ["series_id"], "obs_date", "release_date", ["value"], 3)
     flags = E.two_successive_falls(snaps).select("series_id", "known_date", "recession")
     keyed = macro.withColumn("series_id", F.lit("XGDP-REAL"))
-    from marketframe.operators.asof import asof_join
-
     out = asof_join(keyed, flags, ["series_id"], "date", "known_date", ["recession"])
     return out.select(
         "date",
