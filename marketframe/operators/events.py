@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import heapq
+import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -57,21 +59,29 @@ def event_distance(spine: DataFrame, events: DataFrame, kinds: Sequence[str] = (
     return out.select("symbol", TIME, *cols)
 
 
+def _missing_to_none(v):
+    return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+
+
 def _snapshots(pdf: pd.DataFrame, keys, period, known, order, values, depth) -> pd.DataFrame:
-    pdf = pdf.sort_values([known, *order])
+    pdf = pdf.sort_values([known, *order], kind="mergesort")
+    periods, days = pdf[period].tolist(), pdf[known].tolist()
+    cols = [pdf[v].tolist() for v in values]
+    key_values = {k: pdf[k].iloc[0] for k in keys}
     latest: dict = {}
-    rows = []
-    for day, day_rows in pdf.groupby(known, sort=True):
-        for _, r in day_rows.iterrows():
-            latest[r[period]] = tuple(r[v] for v in values)
-        top = sorted(latest, reverse=True)[:depth]
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row["known_date"] = day
-        row["periods"] = list(top)
-        for i, v in enumerate(values):
-            row[v] = [None if pd.isna(latest[p][i]) else latest[p][i] for p in top]
-        rows.append(row)
-    return pd.DataFrame(rows, columns=[*keys, "known_date", "periods", *values])
+    out = {k: [] for k in [*keys, "known_date", "periods", *values]}
+    for i in range(len(periods)):
+        latest[periods[i]] = tuple(_missing_to_none(c[i]) for c in cols)
+        if i + 1 < len(periods) and days[i + 1] == days[i]:
+            continue
+        top = heapq.nlargest(depth, latest)
+        for k in keys:
+            out[k].append(key_values[k])
+        out["known_date"].append(days[i])
+        out["periods"].append(top)
+        for j, v in enumerate(values):
+            out[v].append([latest[p][j] for p in top])
+    return pd.DataFrame(out)
 
 
 def vintage_snapshots(
@@ -111,7 +121,9 @@ def attach_fundamentals(spine: DataFrame, reports: DataFrame) -> DataFrame:
     (in the symbol's zone), report_id, eps, cash, rating. A report counts from
     its filing day; a restatement replaces the earlier filing of its period.
     eps_ttm sums the four latest known periods (NULL if fewer or any NULL);
-    cash and rating come from the latest known period.
+    cash and rating come from the latest known period. The market P/E is a
+    window over each date's rows (one shuffle by date; a date holds one row
+    per reporting symbol).
     """
     snaps = vintage_snapshots(reports, ["symbol"], "period_end", "filed_date", ["eps", "cash", "rating"], 4, ["filed_at", "report_id"])
     eps = F.col("eps")
@@ -121,8 +133,7 @@ def attach_fundamentals(spine: DataFrame, reports: DataFrame) -> DataFrame:
     )
     known = asof_join(spine, state, ["symbol"], TIME, "known_date", ["eps_ttm", "cash", "rating"])
     known = known.withColumn("pe_ttm", F.when(F.col("eps_ttm") > 0, F.try_divide(F.col("close"), F.col("eps_ttm"))))
-    market = known.groupBy(TIME).agg(F.avg("pe_ttm").alias("_pe_market"))
-    out = known.join(bounded_by_calendar(market), TIME, "left")
+    out = known.withColumn("_pe_market", F.avg("pe_ttm").over(Window.partitionBy(TIME)))
     return out.select(
         "symbol", TIME, "eps_ttm", "pe_ttm", F.try_divide(F.col("pe_ttm"), F.col("_pe_market")).alias("pe_relative"), "cash", "rating"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +20,16 @@ def broadcast_limit(spark) -> int:
 
 
 def checked_broadcast(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
-    """``df`` stored once, marked for broadcast only if its measured size fits.
+    """``df`` kept once, marked for broadcast only if its measured size fits.
 
-    The table is checkpointed to the cluster's checkpoint folder and counted
-    exactly; it is broadcast when rows x columns x 16 bytes fits ``max_bytes``
-    (default :func:`broadcast_limit`), otherwise Spark's own join selection
+    The table is persisted and counted exactly in one job; it is broadcast
+    when rows x columns x 16 bytes fits ``max_bytes`` (default
+    :func:`broadcast_limit`), otherwise Spark's own join selection
     (sort-merge beyond its threshold) applies. Either way the join reads the
-    stored rows instead of recomputing them.
+    kept rows instead of recomputing them; a lost block is recomputed from
+    the (small) table's lineage.
     """
-    stored = df.checkpoint(eager=True)
+    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     limit = max_bytes if max_bytes is not None else broadcast_limit(df.sparkSession)
     if stored.count() * max(len(stored.columns), 1) * 16 <= limit:
         return F.broadcast(stored)
