@@ -11,7 +11,8 @@ from marketframe.sources.tables import LandedTables
 from marketframe.sources.versions import DatasetVersions
 from marketframe.streaming.ingest import ingest_stream
 from marketframe.streaming.merge import apply_deliveries
-from marketframe.streaming.scoring import PredictionSink, score_batch
+from marketframe.streaming.scoring import PredictionSink, sink_events
+from marketframe.streaming.state import scoring_events
 from marketframe.streaming.store import BarStore, checkpoint_root, state_key
 
 SCORING_MODEL = "ridge_v1"
@@ -41,9 +42,9 @@ def score_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = PredictionSink(store)
     model = load_linear_models(t.model_weights(), [SCORING_MODEL])[SCORING_MODEL]
     instruments = t.instruments()
+    events = scoring_events(t.stream("raw_bars", max_files_per_trigger=1), instruments, model)
     query = (
-        t.stream("raw_bars", max_files_per_trigger=1)
-        .writeStream.foreachBatch(lambda b, i: score_batch(b, i, instruments, store, sink, model))
+        events.writeStream.foreachBatch(lambda b, i: sink_events(b, i, store, sink, model))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -1,12 +1,13 @@
 """Incremental scoring of new bars with a stored linear model.
 
 For each symbol and trading day the prediction uses the symbol's previous
-bar. Per micro-batch: the bars table (the per-symbol state of latest bars) is
-upserted first, reading only the partitions of the batch's symbols; rows older than the newest date already stored for their
-symbol are routed to a late-rows output; then every affected symbol is
-rescored from its earliest incoming date on, because a late or revised bar
-changes its own prediction's input and the next bar's. Predictions are
-upserted by (symbol, date), so replays after a restart change nothing.
+bar. The stream keeps per-symbol state (the latest bar, see
+:mod:`marketframe.streaming.state`) and scores new days from it as they
+arrive. Each micro-batch's sink then upserts the incoming bars into the bars
+table, records bars older than the state as late rows, rescores each symbol
+with late rows from its earliest late date on (a late or revised bar changes
+its own prediction's input and the next bar's), and upserts predictions by
+(symbol, date). Replays after a restart change nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from marketframe.operators.evaluate import linear_predictions
 from marketframe.operators.sizing import checked_broadcast
 from marketframe.schemas import BAR_VALUE_COLUMNS
-from marketframe.sources.bars import daily_winners
 from marketframe.streaming.store import BarStore, _exists
 
 
@@ -32,19 +32,22 @@ class PredictionSink:
     def rows(self) -> DataFrame:
         return self.store.spark.read.parquet(self.path).select("symbol", "date", "prev_date", "predictions")
 
-    def replace_from(self, fresh: DataFrame, starts: DataFrame) -> None:
-        """Replace predictions of each symbol on or after its start date with ``fresh``."""
+    def upsert(self, fresh: DataFrame, starts: DataFrame | None = None) -> None:
+        """Replace predictions by (symbol, date); with ``starts``, also drop each
+        listed symbol's stored predictions on or after its ``_start``."""
         spark = self.store.spark
         fresh = fresh.withColumn("bucket", self.store.bucket())
         if _exists(spark, self.path):
-            touched = fresh.select("bucket").distinct()
+            touched = checked_broadcast(fresh.select("bucket").distinct())
             kept = (
                 spark.read.parquet(self.path)
-                .join(checked_broadcast(touched), "bucket", "left_semi")
-                .join(starts, "symbol", "left")
-                .where(F.col("_start").isNull() | (F.col("date") < F.col("_start")))
-                .drop("_start")
+                .join(touched, "bucket", "left_semi")
+                .join(fresh.select("symbol", "date"), ["symbol", "date"], "left_anti")
             )
+            if starts is not None:
+                kept = kept.join(starts, "symbol", "left").where(
+                    F.col("_start").isNull() | (F.col("date") < F.col("_start"))
+                ).drop("_start")
             fresh = kept.unionByName(fresh)
         (
             fresh.write.mode("overwrite")
@@ -54,26 +57,39 @@ class PredictionSink:
         )
 
 
-def score_batch(batch: DataFrame, batch_id: int, instruments: DataFrame, store: BarStore, sink: PredictionSink, model: dict[str, float]) -> None:
+def rescore_from(store: BarStore, starts: DataFrame, model: dict[str, float]) -> DataFrame:
+    """Predictions of each symbol in ``starts`` for its dates on or after ``_start``."""
     spark = store.spark
-    batch = batch.persist()
-    winners = daily_winners(batch, instruments).select("symbol", "date").checkpoint(eager=True)
-    affected = checked_broadcast(winners.select("symbol").distinct().withColumn("bucket", store.bucket()))
-    if _exists(spark, store.bars_path):
-        mine = spark.read.parquet(store.bars_path).join(affected, ["bucket", "symbol"], "left_semi")
-        newest = mine.groupBy("symbol").agg(F.max("date").alias("_newest"))
-        late = winners.join(newest, "symbol").where(F.col("date") < F.col("_newest")).drop("_newest")
-        late.withColumn("batch", F.lit(f"{batch_id:012d}")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch").parquet(sink.late_path)
-    store.apply_raw(batch, instruments, f"{batch_id:012d}")
-    starts = winners.groupBy("symbol").agg(F.min("date").alias("_start"))
+    affected = checked_broadcast(starts.select("symbol").distinct().withColumn("bucket", store.bucket()))
     bars = spark.read.parquet(store.bars_path).join(affected, ["bucket", "symbol"], "left_semi")
     w = Window.partitionBy("symbol").orderBy("date")
     prev = bars.select(
         "symbol", "date", F.lag("date").over(w).alias("prev_date"), *[F.lag(c).over(w).alias(c) for c in BAR_VALUE_COLUMNS]
     )
     fresh = prev.join(starts, "symbol").where((F.col("date") >= F.col("_start")) & F.col("prev_date").isNotNull())
-    scored = linear_predictions(fresh, {"m": model}, BAR_VALUE_COLUMNS).select("symbol", "date", "prev_date", "predictions")
-    sink.replace_from(scored, starts)
-    batch.unpersist()
+    return linear_predictions(fresh, {"m": model}, BAR_VALUE_COLUMNS).select("symbol", "date", "prev_date", "predictions")
+
+
+def sink_events(events: DataFrame, batch_id: int, store: BarStore, sink: PredictionSink, model: dict[str, float]) -> None:
+    """Apply one micro-batch of scoring events to the bars and predictions tables."""
+    events = events.persist()
+    label = f"{batch_id:012d}"
+    bar_rows = events.where(F.col("kind") == "bar").select(
+        "symbol", "date", *BAR_VALUE_COLUMNS, "fetched_at", "delivery_id"
+    )
+    if not bar_rows.isEmpty():
+        store.upsert(bar_rows)
+    late = events.where(F.col("kind") == "late").select("symbol", "date")
+    late.withColumn("batch", F.lit(label)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch").parquet(sink.late_path)
+    scored = events.where(F.col("kind") == "scored").select("symbol", "date", "prev_date", "predictions")
+    starts = late.groupBy("symbol").agg(F.min("date").alias("_start")).checkpoint(eager=True)
+    if not starts.isEmpty():
+        scored = scored.join(starts, "symbol", "left").where(
+            F.col("_start").isNull() | (F.col("date") < F.col("_start"))
+        ).drop("_start")
+        scored = scored.unionByName(rescore_from(store, starts, model))
+    sink.upsert(scored, starts if not starts.isEmpty() else None)
+    events.unpersist()
+

@@ -92,3 +92,57 @@ def test_versions_read_back_unchanged(spark):
     assert _same(versions.read(), two)
     log = versions.versions().orderBy("version").collect()
     assert [r["comment"] for r in log] == ["first", "second"]
+
+
+def test_incremental_scoring_with_late_bars_and_restarts(spark):
+    from pyspark.sql import Window
+
+    from marketframe import schemas
+    from marketframe.operators.evaluate import linear_predictions
+    from marketframe.plans.forecasting import load_linear_models
+    from marketframe.streaming.scoring import PredictionSink, sink_events
+    from marketframe.streaming.state import scoring_events
+
+    data_dir = os.path.join(data_root(), SOURCE)
+    t = LandedTables(spark, data_dir)
+    model = load_linear_models(t.model_weights(), ["ridge_v1"])["ridge_v1"]
+    clean = bars.ingest_bars(spark, data_dir)
+    w = Window.partitionBy("symbol").orderBy("date")
+    prev = clean.select(
+        "symbol", "date", F.lag("date").over(w).alias("prev_date"),
+        *[F.lag(c).over(w).alias(c) for c in schemas.BAR_VALUE_COLUMNS],
+    ).where(F.col("prev_date").isNotNull())
+    expected = linear_predictions(prev, {"m": model}, schemas.BAR_VALUE_COLUMNS).select("symbol", "date", "prev_date", "predictions")
+
+    folder, files = _landed_in_parts(6)
+    landing = os.path.join(tempfile.mkdtemp(prefix="mf-score-"), "raw_bars")
+    os.makedirs(landing)
+    state = tempfile.mkdtemp(prefix="mf-score-state-")
+    store = BarStore(spark, os.path.join(state, "store"))
+    sink = PredictionSink(store)
+
+    def run():
+        stream = spark.readStream.schema(schemas.RAW_BARS).option("maxFilesPerTrigger", 1).parquet(landing)
+        q = (
+            scoring_events(stream, t.instruments(), model)
+            .writeStream.foreachBatch(lambda b, i: sink_events(b, i, store, sink, model))
+            .option("checkpointLocation", os.path.join(state, "checkpoint"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+
+    for step, i in enumerate([3, 0, 5, 1, 4, 2]):  # deliveries land out of order
+        os.link(files[i], os.path.join(landing, os.path.basename(files[i])))
+        if step in (1, 3, 5):
+            run()
+    got = sink.rows()
+    assert spark.read.parquet(sink.late_path).count() > 0
+    diff = got.join(expected, ["symbol", "date"], "full_outer").where(
+        (got["prev_date"].isNull() != expected["prev_date"].isNull())
+        | (got["prev_date"] != expected["prev_date"])
+        | (F.abs(got["predictions"] - expected["predictions"]) > 1e-12)
+        | (got["predictions"].isNull() != expected["predictions"].isNull())
+    )
+    assert diff.isEmpty()
+    assert got.count() == expected.count()
