@@ -84,7 +84,7 @@ def _latest(df: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_w")).select(*keys, "_w.*")
 
 
-def daily_winners(raw: DataFrame, instruments: DataFrame) -> DataFrame:
+def daily_winners(raw: DataFrame, instruments: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Per (symbol, trading date) the valid bar delivered last, with its delivery.
 
     Two aggregation levels: first per (symbol, bar_time), which removes the bulk
@@ -95,12 +95,14 @@ def daily_winners(raw: DataFrame, instruments: DataFrame) -> DataFrame:
     hash-partitioned by symbol: the second level and every later per-symbol
     window then need no further shuffle, and a sort-merge join with a large
     instruments table reuses that partitioning. Columns: the
-    bar values, fetched_at and delivery_id.
+    bar values, fetched_at and delivery_id. ``extra_keys`` (such as a batch
+    label) are kept as further grouping keys in front.
     """
+    extra = list(extra_keys)
     payload = list(BAR_VALUE_COLUMNS) + ["fetched_at", "delivery_id"]
-    per_instant = _latest(valid_bars(raw), ["symbol", "bar_time"], payload).repartition("symbol")
+    per_instant = _latest(valid_bars(raw), [*extra, "symbol", "bar_time"], payload).repartition("symbol")
     dated = with_zone(per_instant, instruments).withColumn("date", local_date("bar_time", "zone"))
-    return _latest(dated, ["symbol", "date"], payload)
+    return _latest(dated, [*extra, "symbol", "date"], payload)
 
 
 def bars_columns(df: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Apply raw bar deliveries to the bars table in delivery order, resumably.
 
 Deliveries are applied in ascending (fetched_at, delivery_id). They are
-grouped into consecutive ranges of fetched_at (one merge per range);
+grouped into consecutive ranges of fetched_at (one merge per range, in
+order);
 applying a range at once equals applying its deliveries one by one, because
 the merge keeps the maximum (fetched_at, delivery_id) per key. After each
 range the ids of its deliveries are appended to a log; a restart skips
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.operators.sizing import checked_broadcast
+from marketframe.sources.bars import daily_winners
 from marketframe.streaming.store import BarStore, _exists
 
 
@@ -31,26 +33,28 @@ def apply_deliveries(raw: DataFrame, instruments: DataFrame, store: BarStore, ba
 
     Group boundaries are approximate quantiles of the pending fetched_at
     values, so groups hold similar numbers of deliveries and only a few
-    numbers reach the driver. Each group's raw rows are selected by a
-    fetched_at range, which reaches the Parquet scan (landed rows arrive
-    ordered by fetched_at, so row-group statistics skip other groups).
+    numbers reach the driver. The pending raw rows are read once: each row is
+    labelled with its group, the per-group daily winners and quarantined rows
+    are computed in that one pass and staged in the checkpoint folder, and the
+    groups are then applied in order from the staged rows.
     """
     pending = pending_deliveries(raw, store).checkpoint(eager=True)
-    if not pending.isEmpty():
-        secs = pending.select(F.unix_micros("fetched_at").cast("double").alias("t"))
-        probs = [i / batches for i in range(1, batches)]
-        cuts = sorted({int(q) for q in secs.approxQuantile("t", probs, 0.001)})
-        lo_hi = pending.agg(F.min(F.unix_micros("fetched_at")), F.max(F.unix_micros("fetched_at"))).first()
-        edges = [int(lo_hi[0])] + [c for c in cuts if lo_hi[0] < c <= lo_hi[1]] + [int(lo_hi[1]) + 1]
-        for start, end in zip(edges[:-1], edges[1:]):
-            in_range = (F.unix_micros("fetched_at") >= F.lit(start)) & (F.unix_micros("fetched_at") < F.lit(end))
-            ts_range = (F.col("fetched_at") >= F.timestamp_micros(F.lit(start))) & (
-                F.col("fetched_at") < F.timestamp_micros(F.lit(end))
-            )
-            group = pending.where(in_range)
-            rows = raw.where(ts_range)
-            batch_raw = rows.join(checked_broadcast(group.select("delivery_id")), "delivery_id", "left_semi")
-            label = str(start)
-            store.apply_raw(batch_raw, instruments, label)
-            group.withColumn("batch", F.lit(label)).write.mode("append").parquet(store.log_path)
+    if pending.isEmpty():
+        return store.bars()
+    micros = F.unix_micros("fetched_at")
+    probs = [i / batches for i in range(1, batches)]
+    cuts = sorted({int(q) for q in pending.select(micros.cast("double").alias("t")).approxQuantile("t", probs, 0.001)})
+    lo, hi = pending.agg(F.min(micros), F.max(micros)).first()
+    edges = [int(lo)] + [c for c in cuts if lo < c <= hi]
+    label = F.lit(str(edges[0]))
+    for edge in edges[1:]:
+        label = F.when(micros >= F.lit(edge), F.lit(str(edge))).otherwise(label)
+    groups = pending.withColumn("batch", label)
+    rows = raw.join(checked_broadcast(groups.select("delivery_id", "batch")), "delivery_id")
+    rows = rows.where((micros >= F.lit(int(lo))) & (micros <= F.lit(int(hi))))
+    staged = daily_winners(rows, instruments, ("batch",)).checkpoint(eager=True)
+    store.quarantine_batches(rows)
+    for start in sorted({str(e) for e in edges}, key=int):
+        store.upsert(staged.where(F.col("batch") == start).drop("batch"))
+        groups.where(F.col("batch") == start).write.mode("append").parquet(store.log_path)
     return store.bars()

@@ -50,7 +50,8 @@ class PredictionSink:
                 ).drop("_start")
             fresh = kept.unionByName(fresh)
         (
-            fresh.write.mode("overwrite")
+            fresh.repartition("bucket")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
             .parquet(self.path)

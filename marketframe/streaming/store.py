@@ -14,12 +14,13 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators.sizing import checked_broadcast
 from marketframe.schemas import BAR_VALUE_COLUMNS
-from marketframe.sources.bars import _latest, bars_columns, daily_winners, quarantine_bars
+from marketframe.sources.bars import _latest, bars_columns, daily_winners, quarantine_bars, violation
 from marketframe.sources.catalog import DEFAULT_DATABASE
 
 STATE_FORMAT = "v2"
@@ -86,14 +87,21 @@ class BarStore:
     def upsert(self, winners: DataFrame) -> None:
         """Merge per-(symbol, date) winners (``daily_winners`` output) into the table."""
         parts = ["year", "bucket"]
-        incoming = winners.select(*STORE_COLUMNS).withColumns({"year": F.year("date"), "bucket": self.bucket()})
+        # Kept for the upsert: the touched partitions and the merge both read it.
+        incoming = (
+            winners.select(*STORE_COLUMNS)
+            .withColumns({"year": F.year("date"), "bucket": self.bucket()})
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         if self.has_bars():
             touched = checked_broadcast(incoming.select(*parts).distinct())
             stored = self.spark.read.parquet(self.bars_path).join(touched, parts, "left_semi")
             combined = stored.select(*STORE_COLUMNS, *parts).unionByName(incoming)
         else:
             combined = incoming
-        merged = _latest(combined, ["symbol", "date"], [*BAR_VALUE_COLUMNS, "fetched_at", "delivery_id", *parts])
+        # One task per (year, bucket): the winner per (symbol, date) needs no further
+        # shuffle (a key lies in one partition) and each partition is one file.
+        merged = _latest(combined.repartition(*parts), [*parts, "symbol", "date"], [*BAR_VALUE_COLUMNS, "fetched_at", "delivery_id"])
         (
             merged.select(*STORE_COLUMNS, *parts)
             .write.mode("overwrite")
@@ -101,6 +109,7 @@ class BarStore:
             .partitionBy(*parts)
             .parquet(self.bars_path)
         )
+        incoming.unpersist()
 
     def quarantine(self, raw: DataFrame, batch: str) -> None:
         """Record a batch's invalid rows; rewriting the same batch replaces them."""
@@ -113,6 +122,17 @@ class BarStore:
             .parquet(self.quarantine_path)
         )
 
+    def quarantine_batches(self, raw: DataFrame) -> None:
+        """Record invalid rows of raw rows labelled with a ``batch`` column, per batch."""
+        (
+            raw.select("symbol", "bar_time", "delivery_id", "fetched_at", violation().alias("reason"), "batch")
+            .where(F.col("reason").isNotNull())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(self.quarantine_path)
+        )
+
     def apply_raw(self, raw: DataFrame, instruments: DataFrame, batch: str) -> None:
         """Quarantine a batch's invalid rows and upsert its valid ones."""
         self.quarantine(raw, batch)

@@ -78,6 +78,8 @@ def test_merge_resumes_and_reapplies_nothing(spark):
     assert _same(apply_deliveries(raw, t.instruments(), store, batches=3), reference)
     logged = spark.read.parquet(store.log_path)
     assert logged.count() == logged.select("delivery_id").distinct().count()
+    quarantined = spark.read.parquet(store.quarantine_path).select("symbol", "bar_time", "delivery_id", "fetched_at", "reason")
+    assert _same(quarantined, bars.quarantine_bars(spark, data_dir))
     assert _same(apply_deliveries(raw, t.instruments(), store, batches=3), reference)
 
 
