@@ -73,3 +73,27 @@ def regularize(bars: DataFrame, instruments: DataFrame, holidays: DataFrame, col
     return u.where(~F.col("_dup")).select(
         "symbol", TIME, (~F.col("_has")).alias("is_filled"), *[F.col(f"_carried.{c}").alias(c) for c in cols]
     )
+
+
+def previous_weekday(d):
+    """The weekday before a date: Friday for a Monday."""
+    return F.when(F.weekday(d) == 0, F.date_sub(d, 3)).otherwise(F.date_sub(d, 1))
+
+
+def holiday_effects(returns: DataFrame, instruments: DataFrame, holidays: DataFrame, col: str = "returns") -> DataFrame:
+    """Return statistics per exchange on days after a holiday and on other days.
+
+    A row is "after a holiday" when the weekday before its date is a holiday
+    of the symbol's exchange. Symbols without an exchange are left out. Both
+    joins are against small tables (instruments by symbol, holidays measured
+    and broadcast), so the returns are read once and aggregated per exchange.
+    """
+    hol = checked_broadcast(
+        holidays.select("exchange", F.col("holiday_date").alias("_prev")).distinct().withColumn("_hit", F.lit(True))
+    )
+    rows = returns.join(instruments.select("symbol", "exchange"), "symbol").where(F.col("exchange").isNotNull())
+    flagged = rows.withColumn("_prev", previous_weekday(F.col(TIME))).join(hol, ["exchange", "_prev"], "left")
+    v = F.col(col)
+    return flagged.groupBy("exchange", F.coalesce("_hit", F.lit(False)).alias("after_holiday")).agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean_return"), F.stddev_samp(v).alias("std_return")
+    )

@@ -102,3 +102,10 @@ def resample_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def regularize_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     t = LandedTables(spark, data_dir)
     return calendar.regularize(clean_bars(t), t.instruments(), t.exchange_holidays())
+
+
+def holiday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily return on the first trading day after an exchange holiday, against other days."""
+    t = LandedTables(spark, data_dir)
+    rets = W.add_simple_returns(clean_bars(t)).select("symbol", "date", "returns")
+    return calendar.holiday_effects(rets, t.instruments(), t.exchange_holidays())

@@ -15,6 +15,7 @@ from marketframe.operators import evaluate as EV
 from marketframe.operators import forecast as FC
 from marketframe.operators import models as M
 from marketframe.operators import splits
+from marketframe.operators.calendar import previous_weekday
 from marketframe.operators.sizing import checked_broadcast
 from marketframe.operators import windows as W
 from marketframe.plans.bars import MARKET, clean_bars
@@ -135,8 +136,7 @@ def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     holidays = checked_broadcast(hol.withColumn("after_holiday", F.lit(1)))
 
     def after_holiday(df: DataFrame) -> DataFrame:
-        prev_weekday = F.when(F.weekday("date") == 0, F.date_sub("date", 3)).otherwise(F.date_sub("date", 1))
-        d = df.withColumn("_h", prev_weekday)
+        d = df.withColumn("_h", previous_weekday(F.col("date")))
         flagged = d.join(holidays, ["exchange", "_h"], "left")
         return flagged.withColumn("after_holiday", F.coalesce("after_holiday", F.lit(0))).drop("_h")
 

@@ -753,3 +753,17 @@ fit AS (""" + _ols2_select("reg", "de", "e1", "de1", "symbol", False, 2) + ")",
   CASE WHEN s.n_common >= 20 THEN s.beta END AS beta, CASE WHEN s.n_common >= 20 THEN f.t1_stat END AS eg_stat
 FROM step1 s LEFT JOIN fit f USING (symbol)""",
 )
+
+HOLIDAY_EFFECTS = _with(
+    CLEAN_BARS_CTE,
+    RETURNS_CTE,
+    """
+flagged AS (
+  SELECT i.exchange, r.returns,
+         EXISTS (SELECT 1 FROM exchange_holidays h WHERE h.exchange = i.exchange AND h.holiday_date =
+                 CASE WHEN isodow(r.date) = 1 THEN r.date - 3 ELSE r.date - 1 END) AS after_holiday
+  FROM rets r JOIN instruments i USING (symbol) WHERE i.exchange IS NOT NULL
+)""",
+    select="""SELECT exchange, after_holiday, count(returns) AS n, avg(returns) AS mean_return, stddev_samp(returns) AS std_return
+FROM flagged GROUP BY exchange, after_holiday""",
+)
