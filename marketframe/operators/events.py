@@ -27,7 +27,8 @@ def event_distance(spine: DataFrame, events: DataFrame, kinds: Sequence[str] = (
     the row's date. The backward side is a union-and-window as-of per symbol.
     The forward side expands each event over the days from its announcement to
     its date (work proportional to announcement lead times) and takes the
-    earliest event per day, then joins on (symbol, date).
+    earliest event per day, then joins on (symbol, date). The as-of output
+    keeps exactly the spine's rows, so it serves as the spine of that join.
     """
     kinds = list(kinds)
     ev = events.select("symbol", "event_date", "kind", "announced_date").distinct()
@@ -51,7 +52,7 @@ def event_distance(spine: DataFrame, events: DataFrame, kinds: Sequence[str] = (
     upcoming = ahead.groupBy("symbol", TIME).agg(
         *[F.min(F.when(F.col("kind") == k, F.col("event_date"))).alias(f"_next_{k}") for k in kinds]
     )
-    out = spine.select("symbol", TIME).join(since, ["symbol", TIME], "left").join(upcoming, ["symbol", TIME], "left")
+    out = since.join(upcoming, ["symbol", TIME], "left")
     cols = []
     for k in kinds:
         cols.append(F.datediff(F.col(TIME), F.col(f"_last_{k}")).alias(f"days_since_{k}"))
