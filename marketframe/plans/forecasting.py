@@ -157,3 +157,10 @@ def fit_pooled_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     days = lazy_training_rows(LandedTables(spark, data_dir)).where(F.col("symbol") == MARKET)
     return M.pca_regimes(days, REGIME_FEATURES, k=3, n_regimes=4)
+
+
+def regime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each market regime lasts and how the index behaved in it."""
+    days = lazy_training_rows(LandedTables(spark, data_dir)).where(F.col("symbol") == MARKET)
+    regimes = M.pca_regimes(days, REGIME_FEATURES, k=3, n_regimes=4, keep=["returns"])
+    return M.regime_summary(regimes, "returns")

@@ -158,3 +158,13 @@ def test_pca_regimes_invariants(spark, data_dir):
     assert len(out) > 0 and out["date"].is_unique
     assert set(out["regime"]) <= {0, 1, 2, 3}
     assert (out["regime_start"] <= out["date"]).all()
+
+
+def test_regime_summary_accounts_for_every_day(spark, data_dir):
+    regimes = forecasting.pca_regimes(spark, data_dir).toPandas()
+    summary = forecasting.regime_summary(spark, data_dir).toPandas()
+    assert summary["n_days"].sum() == len(regimes)
+    for _, r in summary.iterrows():
+        days = regimes[regimes.regime == r["regime"]]
+        assert r["n_days"] == len(days) and r["n_runs"] == days["regime_start"].nunique()
+        assert r["first_date"] == days["date"].min() and r["last_date"] == days["date"].max()
