@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketframe.sources.bars import nan_to_null
 
@@ -97,3 +98,28 @@ def linear_predictions(rows: DataFrame, models: dict[str, dict[str, float]], fea
             expr = expr + F.lit(float(weight)) * F.col(term).cast("double")
         preds.append(F.struct(F.lit(model_id).alias("model_id"), expr.alias("predictions")))
     return rows.select("*", F.inline(F.array(*preds)))
+
+
+def score_with_pipeline(rows: DataFrame, path: str) -> DataFrame:
+    """Apply a saved ``pyspark.ml`` pipeline model to every row on the executors."""
+    from pyspark.ml import PipelineModel
+
+    return PipelineModel.load(path).transform(rows)
+
+
+def score_with_predictor(rows: DataFrame, model, features: Sequence[str], out: str = "predictions") -> DataFrame:
+    """Apply any object with ``predict(frame)`` to every row, in Arrow batches.
+
+    The model travels to the executors with the function; each task passes its
+    batches of ``features`` as pandas frames and appends the predictions, so
+    no rows go through the driver.
+    """
+    features = list(features)
+    schema = T.StructType([*rows.schema.fields, T.StructField(out, T.DoubleType(), True)])
+
+    def predict(batches):
+        for pdf in batches:
+            pdf[out] = [float(v) for v in model.predict(pdf[features])]
+            yield pdf
+
+    return rows.mapInPandas(predict, schema)

@@ -126,3 +126,25 @@ def test_smape_counts_zero_over_zero_as_zero(spark):
     rep = spark.createDataFrame([("m", 1.0, 3.0), ("m", 0.0, 0.0)], "model_name string, returns double, actual double")
     r = evaluate.error_metrics(rep, ["model_name"], coverage=False).first()
     assert r["smape"] == 0.5 and r["mae"] == 1.0
+
+
+class _HalfSum:
+    """A stand-in model object with a predict method, made up for the test."""
+
+    def predict(self, frame):
+        return (frame["a"] + frame["b"]) / 2.0
+
+
+def test_foreign_models_score_on_executors(spark, scratch_dir):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    rows = spark.createDataFrame([(float(i), float(2 * i), float(3 * i + 1)) for i in range(20)], "a double, b double, y double")
+    got = evaluate.score_with_predictor(rows, _HalfSum(), ["a", "b"]).orderBy("a").collect()
+    assert [r["predictions"] for r in got] == [(r["a"] + r["b"]) / 2 for r in got]
+    model = Pipeline(stages=[VectorAssembler(inputCols=["a"], outputCol="x"), LinearRegression(featuresCol="x", labelCol="y")]).fit(rows)
+    path = scratch_dir + "/pipeline"
+    model.write().overwrite().save(path)
+    scored = evaluate.score_with_pipeline(rows, path).orderBy("a").collect()
+    assert all(abs(r["prediction"] - r["y"]) < 1e-6 for r in scored)
