@@ -34,3 +34,17 @@ def checked_broadcast(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
     if stored.count() * max(len(stored.columns), 1) * 16 <= limit:
         return F.broadcast(stored)
     return stored
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the cluster's checkpoint folder, computing it once.
+
+    An eager checkpoint counts the rows in one job and writes them in a
+    second; keeping the rows for that moment lets the write read them instead
+    of recomputing the plan. The returned frame reads the checkpoint files,
+    so its lineage starts there.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return stored

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.plans.features import SPLITS, lazy_training_rows
+from marketframe.operators.sizing import materialize
 from marketframe.plans.forecasting import load_linear_models
 from marketframe.sources.tables import LandedTables
 from marketframe.sources.versions import DatasetVersions
@@ -62,7 +63,7 @@ def publish_dataset_version(spark: SparkSession, data_dir: str) -> DataFrame:
     t = LandedTables(spark, data_dir)
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     versions = DatasetVersions(spark, "training", f"{warehouse}/marketframe.db/training_versions_{state_key(spark, data_dir)}")
-    rows = lazy_training_rows(t).checkpoint(eager=True)
+    rows = materialize(lazy_training_rows(t))
     counts = {s: rows.where(F.col("split") == s).count() for s in SPLITS}
     comment = "training rows: same-day return target, features lagged one bar, 70/15/15 split " + ", ".join(
         f"{k}={v}" for k, v in counts.items()

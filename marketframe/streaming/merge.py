@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.operators.sizing import checked_broadcast
+from marketframe.operators.sizing import checked_broadcast, materialize
 from marketframe.sources.bars import daily_winners
 from marketframe.streaming.store import BarStore, _exists
 
@@ -38,7 +38,7 @@ def apply_deliveries(raw: DataFrame, instruments: DataFrame, store: BarStore, ba
     are computed in that one pass and staged in the checkpoint folder, and the
     groups are then applied in order from the staged rows.
     """
-    pending = pending_deliveries(raw, store).checkpoint(eager=True)
+    pending = materialize(pending_deliveries(raw, store))
     if pending.isEmpty():
         return store.bars()
     micros = F.unix_micros("fetched_at")
@@ -52,7 +52,7 @@ def apply_deliveries(raw: DataFrame, instruments: DataFrame, store: BarStore, ba
     groups = pending.withColumn("batch", label)
     rows = raw.join(checked_broadcast(groups.select("delivery_id", "batch")), "delivery_id")
     rows = rows.where((micros >= F.lit(int(lo))) & (micros <= F.lit(int(hi))))
-    staged = daily_winners(rows, instruments, ("batch",)).checkpoint(eager=True)
+    staged = materialize(daily_winners(rows, instruments, ("batch",)))
     store.quarantine_batches(rows)
     for start in sorted({str(e) for e in edges}, key=int):
         store.upsert(staged.where(F.col("batch") == start).drop("batch"))

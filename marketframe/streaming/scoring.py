@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.evaluate import linear_predictions
-from marketframe.operators.sizing import checked_broadcast
+from marketframe.operators.sizing import checked_broadcast, materialize
 from marketframe.schemas import BAR_VALUE_COLUMNS
 from marketframe.streaming.store import BarStore, _exists
 
@@ -85,7 +85,7 @@ def sink_events(events: DataFrame, batch_id: int, store: BarStore, sink: Predict
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("batch").parquet(sink.late_path)
     scored = events.where(F.col("kind") == "scored").select("symbol", "date", "prev_date", "predictions")
-    starts = late.groupBy("symbol").agg(F.min("date").alias("_start")).checkpoint(eager=True)
+    starts = materialize(late.groupBy("symbol").agg(F.min("date").alias("_start")))
     if not starts.isEmpty():
         scored = scored.join(starts, "symbol", "left").where(
             F.col("_start").isNull() | (F.col("date") < F.col("_start"))
