@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from marketframe.llm.tables import read
@@ -33,9 +33,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Words, and parts of words, whose ids a worker remembers; when full, it starts anew (about 100 MB each).
 REMEMBERED_WORDS = 500_000
 
-#: Texts handled at a time within an Arrow batch.
-TEXTS_AT_ONCE = 256
-
 
 def byte_characters() -> list[str]:
     """For each byte, the printable character that stands for it: itself if visible in Latin-1, else from 256 up."""
@@ -105,14 +102,18 @@ class ByteBPE:
         return b"".join(map(self.pieces.__getitem__, pieces))
 
     def encode(self, text: str) -> list[int]:
-        """Token ids of ``text``.
+        """Token ids of ``text``."""
+        return self.encode_array(text).tolist()
+
+    def encode_array(self, text: str) -> array:
+        """Token ids of ``text``, packed.
 
         A blank followed by a visible character always starts a token, so the
         text is cut there and each different word is split and merged once.
         """
         cut = _BLANK_BEFORE_WORD.split(text) if _BLANK_BEFORE_BLANK.search(text) else text.split(" ")
         ids = self._split_and_merge(cut[0]) + b"".join(map(self.after_blank.__getitem__, cut[1:]))
-        return array("i", ids).tolist()
+        return array("i", ids)
 
     def offsets(self, ids: list[int]) -> np.ndarray:
         """Start and end of each token, in characters of the decoded text.
@@ -141,41 +142,33 @@ def rank_file(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).head()["content"])
 
 
-def _on_texts(rank_lines: bytes, kind: str, row, ids_given: bool = False):
-    """A column function that makes ``row(codec, ids)`` of each text (or of each list of ids)."""
+def encode_column(text: Column | str, rank_lines: bytes) -> Column:
+    """Token ids of each text."""
 
-    @arrow_udf(kind)
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @arrow_udf(T.ArrayType(T.IntegerType()))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = ByteBPE(rank_lines)
         for batch in batches:
-            out = []
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                values = batch.slice(start, TEXTS_AT_ONCE).to_pylist()
-                out += [row(codec, (v or []) if ids_given else codec.encode(v or "")) for v in values]
-            yield pa.array(out, type=_arrow_type(kind))
-
-    return apply
+            ids = [codec.encode_array(t.as_py() or "") for t in batch]
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
-
-def _arrow_type(kind: str) -> pa.DataType:
-    return {
-        "array<int>": pa.list_(pa.int32()),
-        "string": pa.string(),
-        DIGESTS: pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]),
-    }[kind]
-
-
-def encode_column(text: Column | str, rank_lines: bytes) -> Column:
-    """Token ids of each text."""
-    return _on_texts(rank_lines, "array<int>", lambda codec, ids: ids)(text)
+    return encode(text)
 
 
 def decode_column(ids: Column | str, rank_lines: bytes) -> Column:
     """The text of each list of token ids."""
-    return _on_texts(rank_lines, "string", lambda codec, i: codec.decode(i), ids_given=True)(ids)
+
+    @arrow_udf(T.StringType())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = ByteBPE(rank_lines)
+        for batch in batches:
+            yield pa.array([codec.decode(i.as_py() or []) for i in batch], pa.string())
+
+    return decode(ids)
 
 
-DIGESTS = "struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
+_DIGESTS = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
 
 
 def _digests(codec: ByteBPE, ids: list[int]) -> dict:
@@ -188,7 +181,13 @@ def _digests(codec: ByteBPE, ids: list[int]) -> dict:
 
 def round_trip(docs: DataFrame, rank_lines: bytes) -> DataFrame:
     """Per document: how many tokens it has, and digests of its ids and of the bytes they decode to."""
-    digests = _on_texts(rank_lines, DIGESTS, _digests)
+
+    @arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = ByteBPE(rank_lines)
+        for batch in batches:
+            yield pa.array([_digests(codec, codec.encode(t.as_py() or "")) for t in batch], _DIGESTS)
+
     return docs.select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
 
 
