@@ -42,7 +42,8 @@ def business_days(extent: DataFrame, instruments: DataFrame, holidays: DataFrame
     )
     every_day = F.col("exchange").isin(list(ALL_DAYS_EXCHANGES))
     days = days.where(every_day | (F.weekday(TIME) < 5))
-    hol = holidays.select("exchange", F.col("holiday_date").alias(TIME)).distinct()
+    hol = holidays.where(~F.col("exchange").isin(list(ALL_DAYS_EXCHANGES)))
+    hol = hol.select("exchange", F.col("holiday_date").alias(TIME)).distinct()
     days = days.join(checked_broadcast(hol), ["exchange", TIME], "left_anti")
     return days.select("symbol", TIME)
 

@@ -188,7 +188,7 @@ def period_average(periods: DataFrame, prices: DataFrame, value: str = "close")
 
     p = periods.withColumn("_prev", F.date_sub("period_start", 1))
     p = lookup(lookup(p, "period_end", "_e"), "_prev", "_b")
-    n = (F.col("_e_n") - F.col("_b_n")).cast("long")
+    n = F.coalesce((F.col("_e_n") - F.col("_b_n")).cast("long"), F.lit(0))
     return p.select(
         "symbol", "period_end", "period_start", n.alias("n_days"),
         F.when(n > 0, (F.col("_e_s") - F.col("_b_s")) / n).alias("avg_close"),

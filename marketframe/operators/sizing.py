@@ -20,16 +20,15 @@ def broadcast_limit(spark) -> int:
 
 
 def checked_broadcast(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
-    """``df`` kept once, marked for broadcast only if its measured size fits.
-
-    The table is persisted and counted exactly in one job; it is broadcast
-    when rows x columns x 16 bytes fits ``max_bytes`` (default
-    :func:`broadcast_limit`), otherwise Spark's own join selection
-    (sort-merge beyond its threshold) applies. Either way the join reads the
-    kept rows instead of recomputing them; a lost block is recomputed from
-    the (small) table's lineage.
+    """``df`` stored once, marked for broadcast only if its measured size fits.
+
+    The table is checkpointed and its rows are counted; it is broadcast when rows x
+    columns x 16 bytes fits ``max_bytes`` (default :func:`broadcast_limit`),
+    otherwise Spark's own join selection (sort-merge beyond its threshold)
+    applies. Nothing stays cached in the session, so a later run over changed
+    files computes the table anew.
     """
-    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = materialize(df)
     limit = max_bytes if max_bytes is not None else broadcast_limit(df.sparkSession)
     if stored.count() * max(len(stored.columns), 1) * 16 <= limit:
         return F.broadcast(stored)

@@ -14,7 +14,7 @@ from marketframe.operators import windows as W
 from marketframe.operators.peers import market_return
 from marketframe.sources import bars as B
 from marketframe.sources.catalog import list_schema, save_table
-from marketframe.sources.tables import LandedTables
+from marketframe.sources.tables import LandedTables, table_path
 
 BAR_COLUMNS = ["symbol", "date", *schemas.BAR_VALUE_COLUMNS, "fetched_at"]
 MARKET = "^QMX"
@@ -50,7 +50,8 @@ def bars_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalized_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = LandedTables(spark, data_dir).raw_bars()
+    """Names come from the file itself, so that undeclared columns and collisions show."""
+    raw = spark.read.parquet(table_path(data_dir, "raw_bars"))
     return spark.createDataFrame(normalized_names(raw.columns), "position int, raw_name string, name string")
 
 
