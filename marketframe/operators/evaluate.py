@@ -123,3 +123,19 @@ def score_with_predictor(rows: DataFrame, model, features: Sequence[str], out: s
             yield pdf
 
     return rows.mapInPandas(predict, schema)
+
+
+def interval_calibration(report: DataFrame, levels: DataFrame) -> DataFrame:
+    """Share of actual values inside, below and above each model's intervals, against their nominal level.
+
+    ``levels``: run_id, interval_level. ``gap`` is negative when intervals are too narrow.
+    """
+    rows = report.join(levels.select("run_id", "interval_level"), "run_id").dropna(
+        subset=["actual", "returns_lower", "returns_upper", "interval_level"]
+    )
+    below, above = F.col("actual") < F.col("returns_lower"), F.col("actual") > F.col("returns_upper")
+    share = lambda hit: F.avg(hit.cast("double"))
+    counted = rows.groupBy("model_name", "interval_level").agg(
+        F.count(F.lit(1)).alias("n"), share(~below & ~above).alias("coverage"), share(below).alias("below"), share(above).alias("above")
+    )
+    return counted.withColumn("gap", F.col("coverage") - F.col("interval_level"))

@@ -94,6 +94,32 @@ def histogram(df: DataFrame, col: str = "returns", bins: int = 20, keys=KEYS) ->
     )
 
 
+def histogram_by_group(df: DataFrame, col: str, by: str, groups: int = 4, bins: int = 20, keys=KEYS) -> DataFrame:
+    """Histogram of ``col`` within even groups of a second, possibly skewed variable.
+
+    A row's group is the smallest whole number of at least ``groups`` times the
+    share of rows whose ``by`` is no larger, so equal values stay together. All groups
+    use the limits of the series' whole histogram.
+    """
+    limits = histogram(df, col, bins, keys).drop("count")
+    edges = limits.where("bin = 1").select(*keys, F.col("lower").alias("_lo"), (F.col("upper") - F.col("lower")).alias("_w"))
+    part = Window.partitionBy(*keys)
+    up_to = F.count(F.lit(1)).over(part.orderBy(by).rangeBetween(Window.unboundedPreceding, 0))
+    rows = df.where(F.col(col).isNotNull() & F.col(by).isNotNull()).select(
+        *keys, F.col(col).alias("_x"), F.ceil(groups * up_to / F.count(F.lit(1)).over(part)).cast("int").alias(f"{by}_group")
+    )
+    place = F.when(F.col("_w") == 0, 1).otherwise(
+        F.least(F.lit(bins), (1 + F.floor(F.try_divide(F.col("_x") - F.col("_lo"), "_w"))).cast("int"))
+    )
+    counts = rows.join(edges, list(keys)).withColumn("bin", place).groupBy(*keys, f"{by}_group").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col("bin") == i).alias(f"_{i}") for i in range(1, bins + 1)]
+    )
+    each = counts.select(*keys, f"{by}_group", "_n", F.posexplode(F.array(*[f"_{i}" for i in range(1, bins + 1)])).alias("bin", "count"))
+    return each.withColumn("bin", F.col("bin") + 1).join(limits, [*keys, "bin"]).select(
+        *keys, f"{by}_group", "bin", "lower", "upper", "count", (F.col("count") / F.col("_n")).alias("share")
+    )
+
+
 def quantile_histogram(df: DataFrame, col: str = "returns", bins: int = 10, keys=KEYS, time=TIME) -> DataFrame:
     """Equal-count bins: values ordered (ties by time) are cut by ``ntile``,
     larger groups first; a bin with no values has no row."""

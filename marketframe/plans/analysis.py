@@ -45,6 +45,11 @@ def quantile_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.quantile_histogram(_returns(spark, data_dir), "returns", 10)
 
 
+def return_histogram_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return histogram per symbol and quarter of its trading volume, to see whether busy days move more."""
+    return profile.histogram_by_group(_returns(spark, data_dir), "returns", "volume")
+
+
 def distribution_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.distribution_shape(_returns(spark, data_dir), "returns")
 

@@ -21,7 +21,7 @@ from marketframe.operators import windows as W
 from marketframe.plans.bars import MARKET, clean_bars
 from marketframe.plans.features import lazy_training_rows
 from marketframe.sources.catalog import save_table
-from marketframe.sources.tables import LandedTables
+from marketframe.sources.tables import LandedTables, table_path
 
 POOLED_FEATURES = ["returns_qmx", "value_xinfl10", "value_xpolrate", "value_xjobless"]
 REGIME_FEATURES = ["returns", "returns_qmx", "value_xinfl10", "value_xpolrate", "value_xjobless", "value_xrate_10y"]
@@ -67,6 +67,12 @@ def forecast_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(LandedTables(spark, data_dir))
 
 
+def forecast_interval_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often actual returns fall inside each model's intervals, against the level the run states."""
+    levels = spark.read.parquet(table_path(data_dir, "forecast_levels"))
+    return EV.interval_calibration(_report(LandedTables(spark, data_dir)), levels)
+
+
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return EV.error_metrics(_report(LandedTables(spark, data_dir)), ["run_id", "model_name", "symbol"])
 

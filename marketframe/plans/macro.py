@@ -29,6 +29,11 @@ def ingest_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(R.ingest_releases(t.macro_releases()), "releases")
 
 
+def publication_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each macro series is first published, and how much it is revised."""
+    return R.publication_lags(R.ingest_releases(LandedTables(spark, data_dir).macro_releases()))
+
+
 def scan_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.scan_releases(LandedTables(spark, data_dir).macro_releases(), R.NATIONAL_SERIES, AS_OF)
 

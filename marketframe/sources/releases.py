@@ -71,3 +71,26 @@ def to_release_date(releases: DataFrame) -> DataFrame:
         iso_text("obs_date").alias("obs_text"),
         nan_to_null("value"),
     )
+
+
+def publication_lags(releases: DataFrame) -> DataFrame:
+    """Per series: days from a period to its first value, and how far later values moved from it.
+
+    Rows without a value don't count; a period's first and last value come from
+    its earliest and latest release.
+    """
+    known = releases.where(F.col("value").isNotNull())
+    periods = known.groupBy("series_id", "obs_date").agg(
+        F.min("release_date").alias("first_release"),
+        F.min_by("value", "release_date").alias("first"),
+        F.max_by("value", "release_date").alias("last"),
+    )
+    lag = F.date_diff("first_release", "obs_date")
+    return periods.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("n_periods"),
+        F.min(lag).alias("min_lag"),
+        F.median(lag).alias("median_lag"),
+        F.max(lag).alias("max_lag"),
+        F.count_if(F.col("first") != F.col("last")).alias("n_revised"),
+        F.avg(F.abs(F.col("last") - F.col("first"))).alias("mean_revision"),
+    )
