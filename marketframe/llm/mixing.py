@@ -98,7 +98,7 @@ def settle_groups(shares: DataFrame) -> DataFrame:
     return (
         shares.groupBy("source", "group")
         .agg(F.sort_array(F.collect_list(F.struct("size", "doc_id", "part")), asc=False).alias("shares"))
-        .select("source", "group", F.aggregate(F.slice(one, 2, GROUP * 4), start, _settle).alias("s"))
+        .select("source", "group", F.aggregate(F.slice(one, F.lit(2), F.size(one)), start, _settle).alias("s"))
         .select("source", "group", "s.open", "s.done")
     )
 
