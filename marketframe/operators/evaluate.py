@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketframe.operators.sizing import checked_broadcast
 from marketframe.sources.bars import nan_to_null
 
 
@@ -79,25 +80,35 @@ def rank_models(metrics: DataFrame) -> DataFrame:
     return metrics.withColumn("rank", F.row_number().over(w))
 
 
-def linear_predictions(rows: DataFrame, models: dict[str, dict[str, float]], features: Sequence[str]) -> DataFrame:
+def linear_prediction(model: dict[str, float], features: Sequence[str]) -> Column:
+    """One linear model {term: weight} as an expression over ``features``; NULL when a used column is NULL."""
+    unknown = set(model) - {"intercept", *features}
+    if unknown:
+        raise ValueError(f"unknown terms {sorted(unknown)}")
+    used = [F.lit(float(w)) * F.col(term).cast("double") for term, w in model.items() if term != "intercept"]
+    return sum(used, F.lit(float(model.get("intercept", 0.0))))
+
+
+def linear_predictions(rows: DataFrame, weights: DataFrame, features: Sequence[str]) -> DataFrame:
     """Score every row with every linear model; one output row per (model, row).
 
-    ``models`` maps model_id to {term: weight}; 'intercept' is the constant.
-    A missing term contributes 0; a prediction is NULL when a used column is
-    NULL. All models are evaluated in one projection and exploded, so each
-    input row is read once whatever the number of models.
+    ``weights`` holds (model_id, term, weight) rows; 'intercept' is the constant. A
+    missing term contributes 0; a prediction is NULL when a used column is NULL, and
+    a term that is neither a feature nor the intercept fails the job. The weights are
+    reduced to one row per model and joined to every input row, which asks for each
+    combination by its nature; the models' size is checked before they are broadcast.
     """
-    preds = []
-    for model_id, terms in sorted(models.items()):
-        expr = F.lit(float(terms.get("intercept", 0.0)))
-        for term, weight in terms.items():
-            if term == "intercept":
-                continue
-            if term not in features:
-                raise ValueError(f"model {model_id} uses unknown term {term!r}")
-            expr = expr + F.lit(float(weight)) * F.col(term).cast("double")
-        preds.append(F.struct(F.lit(model_id).alias("model_id"), expr.alias("predictions")))
-    return rows.select("*", F.inline(F.array(*preds)))
+    terms = ["intercept", *features]
+    unknown = F.concat(F.lit("unknown term "), F.coalesce("term", F.lit("null")))
+    known = F.when(F.col("term").isin(terms), F.col("term")).otherwise(F.raise_error(unknown))
+    weight = {t: F.max(F.when(F.col("_term") == t, F.col("weight"))).alias(f"_w_{t}") for t in terms}
+    models = weights.withColumn("_term", known).groupBy("model_id").agg(*weight.values())
+    used = [
+        F.when(F.col(f"_w_{f}").isNull(), 0.0).otherwise(F.col(f"_w_{f}") * F.col(f).cast("double")) for f in features
+    ]
+    total = sum(used, F.coalesce("_w_intercept", F.lit(0.0)))
+    scored = rows.join(checked_broadcast(models), F.lit(True)).withColumn("predictions", total)
+    return scored.select(*rows.columns, "model_id", "predictions")
 
 
 def score_with_pipeline(rows: DataFrame, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.regression import grouped_ols, ols2_solution, ols2_stats
@@ -63,7 +63,7 @@ def ar2_forecast(closes: DataFrame, steps: int = 10, min_rows: int = 10, col: st
     Least squares of ``d(t)`` on 1, ``d(t-1)``, ``d(t-2)`` from centred sums;
     the recursion runs from the last two differences, forecast differences
     feeding later steps, and the close forecast adds them to the last close.
-    The recursion is unrolled into column expressions (no Python per row).
+    The recursion folds over the steps in one column expression (no Python per row).
     """
     w = series_window()
     d = closes.select("symbol", TIME, col).withColumn("d", F.col(col) - F.lag(col).over(w))
@@ -76,18 +76,19 @@ def ar2_forecast(closes: DataFrame, steps: int = 10, min_rows: int = 10, col: st
     )
     fit = ols2_solution(stats, dof_loss=3).where((F.col("n") >= min_rows) & F.col("b1").isNotNull())
     c, p1, p2 = F.col("b0"), F.col("b1"), F.col("b2")
-    prev, prev2 = F.col("_dT"), F.col("_dT1")
-    total = F.col("_last_close")
-    entries = []
-    for h in range(1, steps + 1):
-        nxt = c + p1 * prev + p2 * prev2
-        total = total + nxt
-        entries.append(F.struct(F.lit(h).alias("step"), total.alias("close_forecast")))
-        prev2, prev = prev, nxt
-    return fit.select("symbol", c.alias("c"), p1.alias("phi1"), p2.alias("phi2"), F.inline(F.array(*entries))).select(
-        "symbol", "step", "c", "phi1", "phi2", "close_forecast"
+    start = F.struct(
+        F.col("_dT").alias("d"), F.col("_dT1").alias("d1"), F.col("_last_close").alias("close"), F.array().cast("array<double>").alias("path")
     )
 
+    def step(state: Column, _: Column) -> Column:
+        change = c + p1 * state["d"] + p2 * state["d1"]
+        close = state["close"] + change
+        return F.struct(change.alias("d"), state["d"].alias("d1"), close.alias("close"), F.array_append(state["path"], close).alias("path"))
+
+    path = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda state: state["path"])
+    forecast = fit.select("symbol", c.alias("c"), p1.alias("phi1"), p2.alias("phi2"), F.posexplode(path).alias("pos", "close_forecast"))
+    return forecast.select("symbol", (F.col("pos") + 1).alias("step"), "c", "phi1", "phi2", "close_forecast")
+
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat")
 

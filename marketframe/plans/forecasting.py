@@ -96,18 +96,12 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return EV.rank_models(pooled).select("symbol", "model_name", "n", "smape", "mae", "rank")
 
 
-def load_linear_models(weights: DataFrame, model_ids: list[str] | None = None) -> dict[str, dict[str, float]]:
-    """Read stored linear models (model_id, term, weight) into {model_id: {term: weight}}.
-
-    A model is a handful of weights, read to the driver once to build the
-    scoring expression, as any stored model is loaded before scoring.
-    """
-    if model_ids is not None:
-        weights = weights.where(F.col("model_id").isin(model_ids))
-    models: dict[str, dict[str, float]] = {}
-    for r in weights.select("model_id", "term", "weight").toLocalIterator():
-        models.setdefault(r["model_id"], {})[r["term"]] = r["weight"]
-    return models
+def load_linear_model(weights: DataFrame, model_id: str) -> dict[str, float]:
+    """One stored linear model of (model_id, term, weight) rows as {term: weight}."""
+    rows = weights.where(F.col("model_id") == model_id).select("term", "weight").collect()
+    if not rows:
+        raise KeyError(f"no stored model {model_id!r}")
+    return {r["term"]: r["weight"] for r in rows}
 
 
 def lagged_bar_rows(bars: DataFrame) -> DataFrame:
@@ -120,9 +114,8 @@ def lagged_bar_rows(bars: DataFrame) -> DataFrame:
 def score_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score test rows with every stored linear model and write the results table."""
     t = LandedTables(spark, data_dir)
-    models = load_linear_models(t.model_weights())
     test = lagged_bar_rows(clean_bars(t)).where(F.col("split") == "test")
-    scored = EV.linear_predictions(test, models, schemas.BAR_VALUE_COLUMNS)
+    scored = EV.linear_predictions(test, t.model_weights(), schemas.BAR_VALUE_COLUMNS)
     out = scored.select("model_id", "symbol", "date", F.col("returns").alias("actual"), "predictions")
     return save_table(out, "results")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketframe.plans.features import SPLITS, lazy_training_rows
 from marketframe.operators.sizing import materialize
-from marketframe.plans.forecasting import load_linear_models
+from marketframe.plans.forecasting import load_linear_model
 from marketframe.sources.tables import LandedTables
 from marketframe.sources.versions import DatasetVersions
 from marketframe.streaming.ingest import ingest_stream
@@ -41,7 +41,7 @@ def score_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{checkpoint_root(spark)}/score_incremental/{state_key(spark, data_dir)}"
     store, checkpoint = BarStore(spark, f"{root}/store"), f"{root}/checkpoint"
     sink = PredictionSink(store)
-    model = load_linear_models(t.model_weights(), [SCORING_MODEL])[SCORING_MODEL]
+    model = load_linear_model(t.model_weights(), SCORING_MODEL)
     instruments = t.instruments()
     events = scoring_events(t.stream("raw_bars", max_files_per_trigger=1), instruments, model)
     query = (
@@ -55,27 +55,21 @@ def score_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_dataset_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the training rows as a new described version and verify an older one.
+    """Publish the training rows as a new described version; read it and the one before it back.
 
-    Returns the version log with, for each version, whether its stored rows
-    read back unchanged (same count and no differing rows against the log).
+    Returns the version log; ``reads_back`` says of these two whether their stored rows
+    are as published, and is null for older versions.
     """
     t = LandedTables(spark, data_dir)
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     versions = DatasetVersions(spark, "training", f"{warehouse}/marketframe.db/training_versions_{state_key(spark, data_dir)}")
     rows = materialize(lazy_training_rows(t))
-    counts = {s: rows.where(F.col("split") == s).count() for s in SPLITS}
+    counts = rows.agg(*[F.count_if(F.col("split") == s).alias(s) for s in SPLITS]).head().asDict()
     comment = "training rows: same-day return target, features lagged one bar, 70/15/15 split " + ", ".join(
         f"{k}={v}" for k, v in counts.items()
     )
     current = versions.publish(rows, comment)
-    log = versions.versions()
-    checks = []
-    for r in log.select("version", "n_rows").collect():
-        stored = versions.read(r["version"])
-        same = stored.count() == r["n_rows"]
-        if r["version"] == current:
-            same = same and stored.exceptAll(rows).isEmpty() and rows.exceptAll(stored).isEmpty()
-        checks.append((int(r["version"]), bool(same)))
-    verified = spark.createDataFrame(checks, "version int, reads_back boolean")
-    return log.join(verified, "version").withColumn("is_current", F.col("version") == F.lit(current)).orderBy("version")
+    reads_back = F.when(F.col("version") == current, F.lit(versions.unchanged(current)))
+    if current > 1:
+        reads_back = reads_back.when(F.col("version") == current - 1, F.lit(versions.unchanged(current - 1)))
+    return versions.versions().withColumns({"reads_back": reads_back, "is_current": F.col("version") == current}).orderBy("version")

@@ -3,7 +3,8 @@
 Each publish writes the dataset to its own version folder, records the
 version (number, comment, row count) in a version log, creates a catalog
 table for it with the comment, and only then points the stable view at it,
-so readers never see a half-written version. Older versions stay readable.
+so readers never see a half-written version. Older versions stay readable, and
+each can be checked against the row count and checksum logged when it was published.
 """
 
 from __future__ import annotations
@@ -15,6 +16,12 @@ from marketframe.sources.catalog import DEFAULT_DATABASE, ensure_database, quali
 from marketframe.streaming.store import _exists
 
 
+def content(rows: DataFrame) -> tuple:
+    """Row count and a checksum that doesn't depend on the rows' order, from one pass."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    return tuple(rows.agg(F.count(F.lit(1)), F.coalesce(total, F.lit(0).cast("decimal(38,0)"))).head())
+
+
 class DatasetVersions:
     def __init__(self, spark: SparkSession, name: str, root: str, database: str = DEFAULT_DATABASE):
         self.spark, self.name, self.root, self.database = spark, name, root.rstrip("/"), database
@@ -35,13 +42,13 @@ class DatasetVersions:
         return f"{self.name}_v{version}"
 
     def publish(self, df: DataFrame, comment: str) -> int:
+        """Store ``df`` as the next version and return its number. ``df`` is read twice: to write it, and for its checksum."""
         spark = self.spark
         version = self._next_version()
         df.write.mode("overwrite").parquet(self.path(version))
-        rows = spark.read.parquet(self.path(version)).count()
         entry = spark.createDataFrame(
-            [(self.name, version, comment, rows, self.path(version))],
-            "dataset string, version int, comment string, n_rows bigint, path string",
+            [(self.name, version, comment, *content(df), self.path(version))],
+            "dataset string, version int, comment string, n_rows bigint, checksum decimal(38,0), path string",
         ).withColumn("published_at", F.current_timestamp())
         entry.write.mode("append").parquet(self.log_path)
         ensure_database(spark, self.database)
@@ -56,3 +63,8 @@ class DatasetVersions:
         if version is None:
             return self.spark.table(qualified(self.name, self.database))
         return self.spark.read.parquet(self.path(version))
+
+    def unchanged(self, version: int) -> bool:
+        """Whether a version still reads back as it was published."""
+        logged = self.versions().where(F.col("version") == version).select("n_rows", "checksum").head()
+        return logged is not None and tuple(logged) == content(self.read(version))

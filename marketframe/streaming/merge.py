@@ -1,31 +1,44 @@
 """Apply raw bar deliveries to the bars table in delivery order, resumably.
 
 Deliveries are applied in ascending (fetched_at, delivery_id). They are
-grouped into consecutive ranges of fetched_at (one merge per range, in
-order);
-applying a range at once equals applying its deliveries one by one, because
-the merge keeps the maximum (fetched_at, delivery_id) per key. After each
-range the ids of its deliveries are appended to a log; a restart skips
-logged deliveries and re-applying one changes nothing. The driver loops over
-a fixed number of ranges, never over deliveries.
+grouped into consecutive ranges of fetched_at (one batch per range, in
+order); applying a range at once equals applying its deliveries one by one, because
+the table's readers take the maximum (fetched_at, delivery_id) per key. After each
+range its deliveries are appended to a log with their number of rows; a restart skips
+logged deliveries, unless more of their rows have landed since, and re-applying one
+changes nothing. The driver loops over a fixed number of ranges, never over deliveries.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.operators.sizing import checked_broadcast, materialize
 from marketframe.sources.bars import daily_winners
-from marketframe.streaming.store import BarStore, _exists
+from marketframe.streaming.store import QUARANTINE_SCHEMA, BarStore, read_stored
+
+LOG_SCHEMA = "delivery_id bigint, fetched_at timestamp, n_rows bigint, batch string"
+
+
+def applied_deliveries(store: BarStore) -> DataFrame:
+    """Per applied delivery its rows and the batch that holds them; the fullest one if it landed in parts."""
+    log = read_stored(store.spark, store.log_path, LOG_SCHEMA)
+    return log.groupBy("delivery_id", "fetched_at").agg(F.max(F.struct("n_rows", "batch")).alias("l")).select("delivery_id", "fetched_at", "l.*")
 
 
 def pending_deliveries(raw: DataFrame, store: BarStore) -> DataFrame:
-    deliveries = raw.select("delivery_id", "fetched_at").distinct()
-    if _exists(store.spark, store.log_path):
-        applied = store.spark.read.parquet(store.log_path).select("delivery_id")
-        deliveries = deliveries.join(applied, "delivery_id", "left_anti")
-    return deliveries
+    """Deliveries of which not all landed rows have been applied."""
+    landed = raw.groupBy("delivery_id", "fetched_at").agg(F.count(F.lit(1)).alias("n_rows"))
+    return landed.join(applied_deliveries(store).drop("batch"), ["delivery_id", "fetched_at", "n_rows"], "left_anti")
+
+
+def quarantined(store: BarStore) -> DataFrame:
+    """Invalid rows of all applied deliveries; what a stopped batch left behind doesn't count."""
+    rows = read_stored(store.spark, store.quarantine_path, QUARANTINE_SCHEMA)
+    return rows.join(applied_deliveries(store).drop("n_rows"), ["delivery_id", "fetched_at", "batch"], "left_semi").drop("batch")
 
 
 def apply_deliveries(raw: DataFrame, instruments: DataFrame, store: BarStore, batches: int = 4) -> DataFrame:
@@ -33,10 +46,8 @@ def apply_deliveries(raw: DataFrame, instruments: DataFrame, store: BarStore, ba
 
     Group boundaries are approximate quantiles of the pending fetched_at
     values, so groups hold similar numbers of deliveries and only a few
-    numbers reach the driver. The pending raw rows are read once: each row is
-    labelled with its group, the per-group daily winners and quarantined rows
-    are computed in that one pass and staged in the checkpoint folder, and the
-    groups are then applied in order from the staged rows.
+    numbers reach the driver. The pending raw rows are read once for all groups' daily
+    winners, which are staged in the checkpoint folder and then applied in order.
     """
     pending = materialize(pending_deliveries(raw, store))
     if pending.isEmpty():
@@ -44,17 +55,15 @@ def apply_deliveries(raw: DataFrame, instruments: DataFrame, store: BarStore, ba
     micros = F.unix_micros("fetched_at")
     probs = [i / batches for i in range(1, batches)]
     cuts = sorted({int(q) for q in pending.select(micros.cast("double").alias("t")).approxQuantile("t", probs, 0.001)})
-    lo, hi = pending.agg(F.min(micros), F.max(micros)).first()
-    edges = [int(lo)] + [c for c in cuts if lo < c <= hi]
-    label = F.lit(str(edges[0]))
-    for edge in edges[1:]:
-        label = F.when(micros >= F.lit(edge), F.lit(str(edge))).otherwise(label)
-    groups = pending.withColumn("batch", label)
-    rows = raw.join(checked_broadcast(groups.select("delivery_id", "batch")), "delivery_id")
-    rows = rows.where((micros >= F.lit(int(lo))) & (micros <= F.lit(int(hi))))
-    staged = materialize(daily_winners(rows, instruments, ("batch",)))
-    store.quarantine_batches(rows)
-    for start in sorted({str(e) for e in edges}, key=int):
-        store.upsert(staged.where(F.col("batch") == start).drop("batch"))
-        groups.where(F.col("batch") == start).write.mode("append").parquet(store.log_path)
+    group = sum((F.when(micros >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    groups = pending.withColumn("group", group)
+    rows = raw.join(checked_broadcast(groups.select("delivery_id", "fetched_at", "group")), ["delivery_id", "fetched_at"])
+    staged = materialize(daily_winners(rows, instruments, ("group",)))
+    run = uuid.uuid4().hex
+    for number in range(len(cuts) + 1):
+        batch = f"{run}-{number}"
+        store.quarantine(rows.where(F.col("group") == number), batch)
+        store.upsert(staged.where(F.col("group") == number), batch)
+        applied = groups.where(F.col("group") == number).select("delivery_id", "fetched_at", "n_rows", F.lit(batch).alias("batch"))
+        applied.write.mode("append").parquet(store.log_path)
     return store.bars()

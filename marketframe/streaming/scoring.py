@@ -3,11 +3,12 @@
 For each symbol and trading day the prediction uses the symbol's previous
 bar. The stream keeps per-symbol state (the latest bar, see
 :mod:`marketframe.streaming.state`) and scores new days from it as they
-arrive. Each micro-batch's sink then upserts the incoming bars into the bars
+arrive. Each micro-batch's sink then stores the incoming bars in the bars
 table, records bars older than the state as late rows, rescores each symbol
 with late rows from its earliest late date on (a late or revised bar changes
-its own prediction's input and the next bar's), and upserts predictions by
-(symbol, date). Replays after a restart change nothing.
+its own prediction's input and the next bar's), and stores the predictions. The
+latest batch that scored a (symbol, date) counts. A batch that is replayed
+after a restart replaces only what it stored itself.
 """
 
 from __future__ import annotations
@@ -15,14 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.operators.evaluate import linear_predictions
-from marketframe.operators.sizing import checked_broadcast, materialize
+from marketframe.operators.evaluate import linear_prediction
+from marketframe.operators.sizing import checked_broadcast
 from marketframe.schemas import BAR_VALUE_COLUMNS
-from marketframe.streaming.store import BarStore, _exists
+from marketframe.streaming.store import STORE_COLUMNS, BarStore, current_bars, read_stored, write_batch
+
+PREDICTION_SCHEMA = "symbol string, date date, prev_date date, predictions double, batch string"
 
 
 class PredictionSink:
-    """Predictions table partitioned by symbol bucket, upserted by key."""
+    """Predictions and late rows, one partition per micro-batch."""
 
     def __init__(self, store: BarStore):
         self.store = store
@@ -30,67 +33,36 @@ class PredictionSink:
         self.late_path = f"{store.root}/late_rows"
 
     def rows(self) -> DataFrame:
-        return self.store.spark.read.parquet(self.path).select("symbol", "date", "prev_date", "predictions")
-
-    def upsert(self, fresh: DataFrame, starts: DataFrame | None = None) -> None:
-        """Replace predictions by (symbol, date); with ``starts``, also drop each
-        listed symbol's stored predictions on or after its ``_start``."""
-        spark = self.store.spark
-        fresh = fresh.withColumn("bucket", self.store.bucket())
-        if _exists(spark, self.path):
-            touched = checked_broadcast(fresh.select("bucket").distinct())
-            kept = (
-                spark.read.parquet(self.path)
-                .join(touched, "bucket", "left_semi")
-                .join(fresh.select("symbol", "date"), ["symbol", "date"], "left_anti")
-            )
-            if starts is not None:
-                kept = kept.join(starts, "symbol", "left").where(
-                    F.col("_start").isNull() | (F.col("date") < F.col("_start"))
-                ).drop("_start")
-            fresh = kept.unionByName(fresh)
-        (
-            fresh.repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path)
-        )
+        """The current prediction per (symbol, date)."""
+        stored = read_stored(self.store.spark, self.path, PREDICTION_SCHEMA)
+        latest = stored.groupBy("symbol", "date").agg(F.max(F.struct("batch", "prev_date", "predictions")).alias("p"))
+        return latest.select("symbol", "date", "p.prev_date", "p.predictions")
 
 
 def rescore_from(store: BarStore, starts: DataFrame, model: dict[str, float]) -> DataFrame:
     """Predictions of each symbol in ``starts`` for its dates on or after ``_start``."""
-    spark = store.spark
-    affected = checked_broadcast(starts.select("symbol").distinct().withColumn("bucket", store.bucket()))
-    bars = spark.read.parquet(store.bars_path).join(affected, ["bucket", "symbol"], "left_semi")
+    bars = current_bars(store.delivered().join(starts, "symbol", "left_semi"))
     w = Window.partitionBy("symbol").orderBy("date")
     prev = bars.select(
         "symbol", "date", F.lag("date").over(w).alias("prev_date"), *[F.lag(c).over(w).alias(c) for c in BAR_VALUE_COLUMNS]
     )
     fresh = prev.join(starts, "symbol").where((F.col("date") >= F.col("_start")) & F.col("prev_date").isNotNull())
-    return linear_predictions(fresh, {"m": model}, BAR_VALUE_COLUMNS).select("symbol", "date", "prev_date", "predictions")
+    return fresh.select("symbol", "date", "prev_date", linear_prediction(model, BAR_VALUE_COLUMNS).alias("predictions"))
 
 
 def sink_events(events: DataFrame, batch_id: int, store: BarStore, sink: PredictionSink, model: dict[str, float]) -> None:
     """Apply one micro-batch of scoring events to the bars and predictions tables."""
     events = events.persist()
-    label = f"{batch_id:012d}"
-    bar_rows = events.where(F.col("kind") == "bar").select(
-        "symbol", "date", *BAR_VALUE_COLUMNS, "fetched_at", "delivery_id"
-    )
-    if not bar_rows.isEmpty():
-        store.upsert(bar_rows)
+    batch = f"{batch_id:012d}"
+    store.upsert(events.where(F.col("kind") == "bar").select(*STORE_COLUMNS), batch)
     late = events.where(F.col("kind") == "late").select("symbol", "date")
-    late.withColumn("batch", F.lit(label)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch").parquet(sink.late_path)
-    scored = events.where(F.col("kind") == "scored").select("symbol", "date", "prev_date", "predictions")
-    starts = materialize(late.groupBy("symbol").agg(F.min("date").alias("_start")))
-    if not starts.isEmpty():
-        scored = scored.join(starts, "symbol", "left").where(
-            F.col("_start").isNull() | (F.col("date") < F.col("_start"))
-        ).drop("_start")
-        scored = scored.unionByName(rescore_from(store, starts, model))
-    sink.upsert(scored, starts if not starts.isEmpty() else None)
+    write_batch(late, sink.late_path, batch)
+    starts = checked_broadcast(late.groupBy("symbol").agg(F.min("date").alias("_start")))
+    scored = (
+        events.where(F.col("kind") == "scored")
+        .join(starts, "symbol", "left")
+        .where(F.col("_start").isNull() | (F.col("date") < F.col("_start")))
+        .select("symbol", "date", "prev_date", "predictions")
+    )
+    write_batch(scored.unionByName(rescore_from(store, starts, model)), sink.path, batch)
     events.unpersist()
-

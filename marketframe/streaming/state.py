@@ -56,9 +56,10 @@ def score_symbol(model: dict[str, float]):
         if state.exists:
             (date, fetched_at, delivery_id, *vals) = state.get
             latest = {"date": date, "fetched_at": fetched_at, "delivery_id": delivery_id, **dict(zip(BAR_VALUE_COLUMNS, vals))}
-        incoming = pd.concat(list(batches), ignore_index=True)
-        incoming = incoming.sort_values(["date", "fetched_at", "delivery_id"], kind="mergesort")
-        winners = incoming.groupby("date", sort=True).tail(1)
+        winners = None
+        for rows in batches:  # never more than one bar per date is held beside the rows being read
+            rows = rows if winners is None else pd.concat([winners, rows], ignore_index=True)
+            winners = rows.sort_values(["date", "fetched_at", "delivery_id"], kind="mergesort").groupby("date", sort=True).tail(1)
         events = []
         for row in winners.to_dict("records"):
             row = {k: (None if isinstance(v, float) and pd.isna(v) else v) for k, v in row.items()}

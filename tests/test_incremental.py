@@ -1,18 +1,20 @@
 """Incremental jobs survive stops and restarts and end equal to a full rebuild."""
 
+import datetime as dt
 import os
 import tempfile
 import uuid
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from marketframe.plans import bars
 from marketframe.sources.tables import LandedTables
 from marketframe.sources.versions import DatasetVersions
 from marketframe.streaming.ingest import ingest_stream
-from marketframe.streaming.merge import apply_deliveries
-from marketframe.streaming.store import BarStore
+from marketframe.streaming.merge import apply_deliveries, quarantined
+from marketframe.streaming.store import BarStore, state_key
 from tests.conftest import data_root
 
 SOURCE = "sf0.001"
@@ -22,6 +24,12 @@ def _same(a, b) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
+def _same_rows(a, b) -> bool:
+    """Equal rows, in whatever order of columns, repeats counted."""
+    a = a.select(*b.columns)
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def _landed_in_parts(parts: int) -> tuple[str, list[str]]:
     """Copy raw_bars into ``parts`` files by fetched_at (a made-up landing layout)."""
     src = os.path.join(data_root(), SOURCE)
@@ -78,8 +86,7 @@ def test_merge_resumes_and_reapplies_nothing(spark):
     assert _same(apply_deliveries(raw, t.instruments(), store, batches=3), reference)
     logged = spark.read.parquet(store.log_path)
     assert logged.count() == logged.select("delivery_id").distinct().count()
-    quarantined = spark.read.parquet(store.quarantine_path).select("symbol", "bar_time", "delivery_id", "fetched_at", "reason")
-    assert _same(quarantined, bars.quarantine_bars(spark, data_dir))
+    assert _same_rows(quarantined(store), bars.quarantine_bars(spark, data_dir))
     assert _same(apply_deliveries(raw, t.instruments(), store, batches=3), reference)
 
 
@@ -94,27 +101,30 @@ def test_versions_read_back_unchanged(spark):
     assert _same(versions.read(), two)
     log = versions.versions().orderBy("version").collect()
     assert [r["comment"] for r in log] == ["first", "second"]
+    assert versions.unchanged(1) and versions.unchanged(2)
+    two.write.mode("overwrite").parquet(versions.path(1))
+    assert not versions.unchanged(1)
 
 
 def test_incremental_scoring_with_late_bars_and_restarts(spark):
     from pyspark.sql import Window
 
     from marketframe import schemas
-    from marketframe.operators.evaluate import linear_predictions
-    from marketframe.plans.forecasting import load_linear_models
+    from marketframe.operators.evaluate import linear_prediction
+    from marketframe.plans.forecasting import load_linear_model
     from marketframe.streaming.scoring import PredictionSink, sink_events
     from marketframe.streaming.state import scoring_events
 
     data_dir = os.path.join(data_root(), SOURCE)
     t = LandedTables(spark, data_dir)
-    model = load_linear_models(t.model_weights(), ["ridge_v1"])["ridge_v1"]
+    model = load_linear_model(t.model_weights(), "ridge_v1")
     clean = bars.ingest_bars(spark, data_dir)
     w = Window.partitionBy("symbol").orderBy("date")
     prev = clean.select(
         "symbol", "date", F.lag("date").over(w).alias("prev_date"),
         *[F.lag(c).over(w).alias(c) for c in schemas.BAR_VALUE_COLUMNS],
     ).where(F.col("prev_date").isNotNull())
-    expected = linear_predictions(prev, {"m": model}, schemas.BAR_VALUE_COLUMNS).select("symbol", "date", "prev_date", "predictions")
+    expected = prev.select("symbol", "date", "prev_date", linear_prediction(model, schemas.BAR_VALUE_COLUMNS).alias("predictions"))
 
     folder, files = _landed_in_parts(6)
     landing = os.path.join(tempfile.mkdtemp(prefix="mf-score-"), "raw_bars")
@@ -148,3 +158,68 @@ def test_incremental_scoring_with_late_bars_and_restarts(spark):
     )
     assert diff.isEmpty()
     assert got.count() == expected.count()
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@pytest.mark.parametrize("stage", ["quarantine", "upsert", "log"])
+def test_merge_stopped_in_its_second_group_ends_like_a_full_rebuild(spark, monkeypatch, tmp_path, stage):
+    data_dir = os.path.join(data_root(), SOURCE)
+    t = LandedTables(spark, data_dir)
+    calls = []
+
+    def stopping(method):
+        def call(self, *args):
+            calls.append(1)
+            if stage == "upsert" and len(calls) == 2:
+                raise Stopped
+            method(self, *args)
+            if len(calls) == 2:
+                raise Stopped
+
+        return call
+
+    target = "quarantine" if stage == "quarantine" else "upsert"
+    with monkeypatch.context() as patch:
+        patch.setattr(BarStore, target, stopping(getattr(BarStore, target)))
+        with pytest.raises(Stopped):
+            apply_deliveries(t.raw_bars(), t.instruments(), BarStore(spark, str(tmp_path)), batches=3)
+    store = BarStore(spark, str(tmp_path))
+    assert _same(apply_deliveries(t.raw_bars(), t.instruments(), store, batches=3), bars.ingest_bars(spark, data_dir))
+    assert _same_rows(quarantined(store), bars.quarantine_bars(spark, data_dir))
+
+
+def test_rest_of_a_partly_landed_delivery_is_merged(spark, tmp_path):
+    data_dir = os.path.join(data_root(), SOURCE)
+    t = LandedTables(spark, data_dir)
+    store = BarStore(spark, str(tmp_path))
+    apply_deliveries(t.raw_bars().where(F.crc32("symbol") % 2 == 0), t.instruments(), store, batches=2)
+    assert _same(apply_deliveries(t.raw_bars(), t.instruments(), store, batches=2), bars.ingest_bars(spark, data_dir))
+    assert _same_rows(quarantined(store), bars.quarantine_bars(spark, data_dir))
+    store.compact()
+    assert _same(store.bars(), bars.ingest_bars(spark, data_dir))
+    assert store.delivered().count() == store.bars().count()
+
+
+def test_first_batches_without_valid_bars_or_scores(spark, tmp_path):
+    from marketframe.streaming.scoring import PredictionSink, sink_events
+    from marketframe.streaming.state import EVENT_SCHEMA
+
+    day = dt.date(2024, 1, 2)
+    bar = ("A", day, "bar", None, None, 1.0, 1.0, 1.0, 1.0, 1, 0.0, 0.0, dt.datetime(2024, 1, 3), 1)
+    scored = ("A", day + dt.timedelta(days=1), "scored", day, 0.5, *[None] * 9)
+    store = BarStore(spark, str(tmp_path))
+    sink = PredictionSink(store)
+    for number, rows in enumerate([[], [bar], [scored], [scored]]):
+        sink_events(spark.createDataFrame(rows, EVENT_SCHEMA), number, store, sink, {"close": 1.0})
+        assert store.bars().count() == min(number, 1)
+        assert sink.rows().count() == (number > 1)
+
+
+def test_state_does_not_depend_on_the_working_directory(spark, monkeypatch, tmp_path):
+    key = state_key(spark, "file:///landed/bars")
+    monkeypatch.chdir(tmp_path)
+    assert state_key(spark, "file:///landed/bars") == key
+    assert state_key(spark, "/landed/bars") == state_key(spark, "file:/landed/bars")

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from marketframe.operators import forecast
 from marketframe.plans import analysis, bars, forecasting
 from marketframe.plans.features import lazy_training_rows
 from marketframe.sources.tables import LandedTables
@@ -168,3 +169,14 @@ def test_regime_summary_accounts_for_every_day(spark, data_dir):
         days = regimes[regimes.regime == r["regime"]]
         assert r["n_days"] == len(days) and r["n_runs"] == days["regime_start"].nunique()
         assert r["first_date"] == days["date"].min() and r["last_date"] == days["date"].max()
+
+
+def test_ar_forecast_of_many_steps(spark):
+    day = pd.Timestamp("2024-01-01")
+    closes = [100.0, 101.0, 99.5]
+    for n in range(60):
+        closes.append(closes[-1] + 0.1 + 0.5 * (closes[-1] - closes[-2]) - 0.2 * (closes[-2] - closes[-3]))
+    rows = [("A", (day + pd.Timedelta(days=n)).date(), c) for n, c in enumerate(closes[:20])]
+    found = forecast.ar2_forecast(spark.createDataFrame(rows, "symbol string, date date, close double"), steps=100).toPandas()
+    assert list(found.step) == list(range(1, 101))
+    np.testing.assert_allclose(found.close_forecast[:40], closes[20:60], rtol=1e-6)
