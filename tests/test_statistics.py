@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.operators import forecast
+from marketframe.operators import forecast, models
 from marketframe.plans import analysis, bars, forecasting
 from marketframe.plans.features import lazy_training_rows
 from marketframe.sources.tables import LandedTables
@@ -122,6 +122,12 @@ def test_pooled_classifier_maximises_likelihood(spark, data_dir, pooled):
     assert np.all(np.abs(gradient) / scale < 1e-8)
 
 
+def test_pooled_classifier_refuses_separated_classes(spark):
+    rows = spark.createDataFrame([(float(x), float(x)) for x in (-3, -2, -1, 1, 2, 3)], "y double, x double")
+    with pytest.raises(ValueError):
+        models.fit_pooled_classifier(rows, "y", ["x"], max_iter=8)
+
+
 def _rank_ok(values: np.ndarray, v: float, p: float) -> bool:
     s = np.sort(values)
     n = len(s)
