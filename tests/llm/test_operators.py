@@ -139,6 +139,30 @@ def test_language_model_counts_and_beats_word_counts(spark):
     assert {r.base_score for r in language_model.score_texts(docs, F.lit(False)).collect()} == {0.0}
 
 
+def test_language_model_tells_the_token_before_last(spark):
+    rows = [(i, f"{a} m {a}") for i, a in enumerate("ab" * 100)] + [(900, "a m a"), (901, "a m b")]
+    out = {r.doc_id: r for r in language_model.score_texts(frame(spark, rows), F.col("doc_id") < 900).collect()}
+    assert out[900].score > out[901].score + 0.3
+
+
+def test_context_predicts_rare_words_too(spark):
+    # 700 words that each occur 20 times come first, so that those in question are no entries
+    common = [(i, " ".join(f"{w}c" for w in range(700))) for i in range(20)]
+    rows = common + [(100 + i, "0c redly" if i % 2 else "1c sadly") for i in range(18)] + [(900, "0c redly"), (901, "0c sadly")]
+    out = {r.doc_id: r for r in language_model.score_texts(frame(spark, rows), F.col("doc_id") < 900).collect()}
+    assert out[900].base_score == pytest.approx(out[901].base_score)
+    assert out[900].score > out[901].score + 0.01
+
+
+def test_word_weights_in_a_context_add_up_to_the_counts():
+    rng = np.random.default_rng(0)
+    key = np.concatenate([rng.integers(1, 40, 500), np.arange(1, 42)]).astype(np.uint64)
+    context = np.concatenate([rng.normal(size=(500, 4)), np.ones((41, 4))])
+    weight, count = language_model.predict_words(key, np.arange(541) < 500, context)
+    one = dict(zip((key * (count > 0))[500:].tolist(), 10 ** weight[500:]))
+    assert sum(one.values()) == pytest.approx(500 + len(one), rel=1e-4)
+
+
 def test_predictions_are_normalised():
     seen = np.random.default_rng(0).integers(0, 50, (9, 9)).astype(float)
     assert np.allclose((10 ** language_model.train(seen)).sum(1), 1)
