@@ -5,6 +5,8 @@ links, what its tag and attribute words say, its depth and its siblings. Trees l
 from elements whose role the page's own markup gives away, and score all others. Decoding goes
 from the root down: an element adds its score to part of its parent's, and a
 rejected element takes everything below it along, so no text is kept inside a rejected part.
+Text that stands directly in the body, or outside any element, is scored too: each run of it, with
+the inline elements in it, counts as a paragraph.
 
 A null or empty page, or one without any main text, gives an empty string.
 """
@@ -40,6 +42,8 @@ _ATTRIBUTE_WORDS = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that hold both kinds of text and decide nothing, and the element made for a run of text directly in them.
+HOLDERS, RUN = {"#page", "html", "body"}, "#run"
 #: What an opening tag closes if it is still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that implied closing doesn't leave.
@@ -64,13 +68,15 @@ class Page:
         stack, block, at = [0], 0, 0
         for m in _TOKEN.finditer(html):
             if m.start() > at:
-                self._text(stack[-1], block, html[at : m.start()])
+                self._text(stack, block, html[at : m.start()])
             at = m.end()
             if not (tag := m["tag"]):
                 continue
             tag = tag.lower()
             if tag not in INLINE:
                 block += 1
+                if self.tags[stack[-1]] == RUN:
+                    stack.pop()
             if m["end"]:
                 for depth in range(len(stack) - 1, 0, -1):
                     if self.tags[stack[depth]] == tag:
@@ -90,16 +96,23 @@ class Page:
                     break
                 if self.tags[stack[depth]] in BOUNDS:
                     break
-            self.tags.append(tag)
-            self.parents.append(stack[-1])
+            if tag in INLINE and self.tags[stack[-1]] in HOLDERS:
+                self._open(stack, RUN)
             given = " ".join(_ATTRIBUTE_WORDS.findall(m["attributes"])) if "=" in m["attributes"] else ""
-            self.words.append(frozenset(re.findall(r"[a-z]+", given.lower())) if given else frozenset())
-            stack.append(len(self.tags) - 1)
-        self._text(stack[-1], block, html[at:])
+            self._open(stack, tag, frozenset(re.findall(r"[a-z]+", given.lower())) if given else frozenset())
+        self._text(stack, block, html[at:])
 
-    def _text(self, element: int, block: int, text: str) -> None:
+    def _open(self, stack: list[int], tag: str, words: frozenset[str] = frozenset()) -> None:
+        self.tags.append(tag)
+        self.parents.append(stack[-1])
+        self.words.append(words)
+        stack.append(len(self.tags) - 1)
+
+    def _text(self, stack: list[int], block: int, text: str) -> None:
         if text:
-            self.pieces.append((element, block, unescape(text) if "&" in text else text))
+            if self.tags[stack[-1]] in HOLDERS and not text.isspace():
+                self._open(stack, RUN)
+            self.pieces.append((stack[-1], block, unescape(text) if "&" in text else text))
 
     def features(self) -> np.ndarray:
         """One row per element."""
@@ -126,7 +139,7 @@ class Page:
         alike = np.array([1.0] + [siblings[self.parents[e], self.tags[e]] for e in range(1, n)])
         tag = np.array(
             [
-                (t in MAIN_TAGS, t in SIDE_TAGS, t == "p", t[0] == "h" and t[1:].isdigit(), t in ("ul", "ol", "li"), t in INLINE, t == "table",
+                (t in MAIN_TAGS, t in SIDE_TAGS, t in ("p", RUN), t[0] == "h" and t[1:].isdigit(), t in ("ul", "ol", "li"), t in INLINE, t == "table",
                  len(w & MAIN_WORDS), len(w & SIDE_WORDS))
                 for t, w in zip(self.tags, self.words)
             ],
@@ -152,13 +165,12 @@ class Page:
         keep = [True] * len(self.tags)
         for e in range(1, len(self.tags)):
             up = self.parents[e]
-            # html and body hold both kinds of text and decide nothing
-            total[e] = 0 if self.tags[e] in ("html", "body") else INHERITED * total[up] + scores[e]
+            total[e] = 0 if self.tags[e] in HOLDERS else INHERITED * total[up] + scores[e]
             keep[e] = keep[up] and total[e] >= 0
         keep[0] = False
         blocks: dict[int, list[str]] = {}
         for e, block, piece in self.pieces:
-            if keep[e] and self.tags[e] not in ("html", "body", "head"):
+            if keep[e] and self.tags[e] not in HOLDERS | {"head"}:
                 blocks.setdefault(block, []).append(piece)
         lines = (" ".join("".join(b).split()) for b in blocks.values())
         return "\n".join(line for line in lines if line)

@@ -228,6 +228,22 @@ def test_main_text_of_pages(spark):
     assert out[90] == out[91] == out[93] == ""
 
 
+def test_text_outside_of_elements_is_scored():
+    # invented pages
+    story = [f"The {w} went on, as far as anyone could tell, until the evening. Then it rained." for w in ("walk", "talk", "game", "song")]
+    side = "<ul><li><a href='/'>Home</a></li><li><a href='/b'>More</a></li></ul>"
+    learned = []
+    for n in range(1, 5):
+        body = "".join(f"<p>{s}</p>" for s in story[:n])
+        page = main_text.Page(f"<body><nav>{side}</nav><article><h1>Day</h1>{body}</article><footer><p><a href='/i'>Imprint</a></p></footer></body>")
+        learned += [[*f, r] for f, r in zip(page.features(), page.roles()) if r is not None] * 20
+    model = main_text.BoostedTrees().fit(np.array(learned, float)[:, :-1], np.array(learned, float)[:, -1])
+    text = "<br><br>".join(story).replace("anyone", "<b>anyone</b>")
+    for html in (f"<html><body><nav>{side}</nav>{text}<footer>{side}</footer></body></html>", f"</div></body></html>{text}", " ".join(story)):
+        page = main_text.Page(html)
+        assert page.main_text(model.scores(page.features())) == " ".join(story)
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, words(i, 20 + i % 50)) for i in range(900)] + [(1000, None), (1001, "")]
     sizes = mixing.word_counts(frame(spark, rows))
