@@ -34,8 +34,8 @@ THRESHOLD = 0.8
 TREES, DEPTH = 16, 8
 #: Chance to find a pair at the threshold that the first prefix length must give, and the share of all links to reach.
 FIRST_CHANCE, TARGET_RECALL = 0.995, 0.999
-#: Shingles compared in one block.
-BLOCK_SHINGLES = 1_000_000
+#: Shingles and texts in one block; comparing two blocks fills tables of texts x texts.
+BLOCK_SHINGLES, BLOCK_TEXTS = 1_000_000, 2_000
 
 _random = np.random.default_rng(11)
 _BYTES = _random.integers(1, 1 << 63, 256, np.uint64)
@@ -177,9 +177,9 @@ def _verify(depth: int):
 def verified_links(entries: DataFrame, docs: DataFrame, groups: DataFrame, depth: int) -> DataFrame:
     """Compare all texts within each group exactly; large groups in pairs of blocks, small ones several at a time."""
     members = entries.join(groups, "id").select("id", "root", "copies", "shingles")
-    sizes = members.groupBy("root").agg(F.sum("shingles").alias("total"))
+    sizes = members.groupBy("root").agg(F.sum("shingles").alias("total"), F.count("*").alias("texts"))
     packs = F.greatest(F.lit(1), F.ceil(F.lit(members.agg(F.sum("shingles")).head()[0] or 0) / BLOCK_SHINGLES))
-    blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
+    blocks = F.ceil(F.greatest(F.col("total") / BLOCK_SHINGLES, F.col("texts") / BLOCK_TEXTS)).cast("int")
     placed = members.join(sizes, "root").select("id", "root", "copies", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"))
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(placed, "id").dropDuplicates(["id"])
     other = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(F.least("own", o).alias("low"), F.greatest("own", o).alias("high")))

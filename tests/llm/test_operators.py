@@ -126,6 +126,24 @@ def test_two_blocks_are_compared_like_one():
     assert (pd.concat([near_duplicates._verify(5)(h) for h in halves]).groupby("a").links.sum() == whole).all()
 
 
+def test_large_groups_of_short_texts_are_compared_in_bounded_blocks(spark, monkeypatch):
+    verify = near_duplicates._verify
+
+    def watched(depth):
+        compare = verify(depth)
+
+        def run(rows):
+            assert rows.groupby(["root", "side"]).size().max() < 2500
+            return compare(rows)
+
+        return run
+
+    monkeypatch.setattr(near_duplicates, "_verify", watched)
+    start = words(3, 12)
+    docs = spark.createDataFrame([(i, f"{start} {i}") for i in range(5000)], "doc_id long, text string")
+    assert {(r.class_id, r.n_links) for r in near_duplicates.near_duplicates(docs).collect()} == {(0, 4999)}
+
+
 def test_language_model_counts_and_beats_word_counts(spark):
     pairs = [f"{a} {a}{a} " * 30 for a in "abcdefghij"]
     rows = [(i, " ".join(random.Random(i).sample(pairs, 5))) for i in range(60)] + [(60, None), (61, ""), (62, "Never seen"), (62, "Never seen")]
