@@ -2,7 +2,9 @@ r"""Find personal data in texts: e-mail addresses, IP addresses, card and phone
 
 Rules find what is written in standard form. A character tagger (bidirectional
 LSTM with CRF transitions) learns from labelled spans and adds what it finds
-elsewhere. All four kinds hold a digit or an @, so only the surroundings of
+elsewhere. It is shown each text with the rules' spans as they are and once more with them
+written in ways that the rules miss, such as phone numbers without a +. What looks like
+such a way but has no label is not learned from, neither as personal data nor as clean text. All four kinds hold a digit or an @, so only the surroundings of
 such characters are tagged. They are cut into overlapping windows; where windows
 overlap their scores are averaged, and one best path over the whole stretch
 settles all spans in it.
@@ -14,6 +16,7 @@ Offsets count characters, and ends are exclusive.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -78,6 +81,42 @@ def rule_spans(text: str) -> list[Span]:
     return found
 
 
+#: Phone numbers without a +, as far as their shape tells.
+_UNSURE = re.compile(r"(?<![0-9])(?:[0-9]{1,3}[ ./-]{1,2})?\(?[0-9]{2,4}\)?[ ./-]{0,2}[0-9]{3,4}[ ./-]{1,2}[0-9]{3,4}(?![0-9])")
+
+
+def _other_form(kind: str, part: str, choice: int) -> str:
+    """A span's text in one of the ways that the rules miss."""
+    if kind == "email":
+        return (part.replace("@", " @ "), part.replace("@", "@ "), part.replace(".", "[.]"))[choice % 3]
+    if kind == "ip":
+        return part.replace(".", ("[.]", " . ")[choice % 2])
+    if kind == "card":
+        digits = _digits(part)
+        return (".", "  ", " - ", "/")[choice % 4].join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    # without the +, and without the country's number where enough is left
+    bare = part.lstrip("+")
+    home = re.sub(r"\A[0-9]{1,3}[ .-]+", "", bare)
+    if choice % 4 and len(_digits(home)) >= 9:
+        bare = home
+    between = (None, " ", ".", "-", "/")[choice // 4 % 5]
+    return bare if between is None else between.join(re.findall(r"[0-9]+", bare))
+
+
+def in_other_forms(text: str, spans: list[Span], seed: int = 0) -> tuple[str, list[Span]]:
+    """``text`` with its spans written in ways that the rules miss, and where they are now; overlapping ones stay as they are."""
+    out, moved, end, size = [], [], 0, 0
+    for kind, s, e in sorted(spans, key=lambda s: s[1]):
+        if s < end or any(o != (kind, s, e) and o[1] < e and s < o[2] for o in spans):
+            return text, spans
+        new = _other_form(kind, text[s:e], zlib.crc32(text[s:e].encode("utf-8", "replace"), seed))
+        out += [text[end:s], new]
+        size += s - end
+        moved.append((kind, size, size + len(new)))
+        size, end = size + len(new), e
+    return "".join(out) + text[end:], moved
+
+
 #: What the tagger sees: signs that matter as themselves, the rest by class.
 _SIGNS = "@.-+()_%:/, \n"
 PADDING, DIGIT, LOWER, UPPER, OTHER = range(len(_SIGNS), len(_SIGNS) + 5)
@@ -158,7 +197,7 @@ def _plausible(text: str, span: Span) -> bool:
     kind, start, end = span
     part = text[start:end]
     if kind == "email":
-        return bool(re.search(r"\w@\w", part))
+        return bool(re.search(r"\w@\w|\w ?@ ?\w[^@]*\.", part))
     digits = _digits(part)
     return {"ip": len(digits) >= 4 and part.count(".") == 3, "card": 13 <= len(digits) <= 19 and _passes_luhn(digits),
             "phone": 9 <= len(digits) <= 15}[kind]
@@ -191,15 +230,18 @@ _WINDOWS = T.ArrayType(T.StructType([T.StructField("x", T.BinaryType()), T.Struc
 
 @arrow_udf(_WINDOWS)
 def _labelled_windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Symbols and tags of each text's windows, labelled by the rules."""
+    """Symbols and tags of each text's windows, labelled by the rules, as written and in other forms."""
     for batch in batches:
         out: list = [None] * len(batch)
-        for row, text in zip(*_candidates(batch)):
-            spans, out[row] = rule_spans(text), []
-            for s, e in stretches(text):
-                for w in window_starts(s, e):
-                    end = min(e, w + WINDOW)
-                    out[row].append({"x": bytes(symbols(text[w:end]).tolist()), "tags": bytes(tags_of(spans, w, end).tolist())})
+        for row, original in zip(*_candidates(batch)):
+            found, out[row] = rule_spans(original), []
+            for text, spans in [(original, found), in_other_forms(original, found)][: 1 + bool(found)]:
+                unsure = [m.span() for m in _UNSURE.finditer(text) if all(m.end() <= s or e <= m.start() for _, s, e in spans)]
+                for s, e in stretches(text):
+                    for w in window_starts(s, e):
+                        end = min(e, w + WINDOW)
+                        if not any(a < end and w < b for a, b in unsure):
+                            out[row].append({"x": bytes(symbols(text[w:end]).tolist()), "tags": bytes(tags_of(spans, w, end).tolist())})
         yield pa.array(out, pa.list_(pa.struct([("x", pa.binary()), ("tags", pa.binary())])))
 
 

@@ -233,6 +233,17 @@ def test_personal_data_is_masked(spark):
     assert out == ["Write to <EMAIL> or <PHONE>, host <IP>, card <CARD>.", None, "", "clean", "9" * 5000]
 
 
+def test_phone_numbers_without_a_plus_are_masked(spark):
+    # invented contact data
+    draw = random.Random(4)
+    number = lambda: f"({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)}"
+    rows = [(f"{words(i, 12)} {'+1 ' if i % 4 else ''}{number()} {words(i + 900, 12)}",) for i in range(400)]
+    tagger = personal_data.train_from_rules(spark.createDataFrame(rows, "text string"))
+    new = [f"{words(i, 9)} {number()} {words(i + 900, 9)}" for i in range(2000, 2050)]
+    found = [personal_data.mask(t, spans) for t, (_, spans) in zip(new, personal_data.all_spans(new, tagger))]
+    assert sum("555" not in t for t in found) >= 45
+
+
 def test_main_text_of_pages(spark):
     # invented pages
     page = (
