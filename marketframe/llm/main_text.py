@@ -34,7 +34,9 @@ INHERITED = 0.6
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(?P<raw>script|style|template|noscript|textarea|select|svg|title|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    # what holds no text of the page is skipped with all that is in it; drawings may close themselves or be left open
+    r"|<(?P<raw>script|style|textarea|title|iframe)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?:\s[^>]*)?/>|<(?P<other>template|noscript|select|svg)(?=[\s/>])[^>]*>.*?</(?P=other)\s*>"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^'\">]|\"[^\"]*\"|'[^']*')*+)>",
     re.S | re.I,
 )
