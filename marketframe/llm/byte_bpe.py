@@ -30,8 +30,10 @@ from marketframe.llm.tables import read
 #: How text is cut before merging: contractions, then words, numbers and signs with one leading blank, then blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words, and parts of words, whose ids a worker remembers; when full, it starts anew (about 100 MB each).
-REMEMBERED_WORDS = 500_000
+#: Memory for the words, and as much for the parts of words, whose ids a worker remembers; when it is full, the worker starts anew.
+REMEMBERED_BYTES = 100_000_000
+#: What a remembered word takes beside its characters and ids.
+WORD_BYTES = 130
 
 
 def byte_characters() -> list[str]:
@@ -58,12 +60,18 @@ class _Remembered(dict):
     """Results of ``make`` by word, as bytes; emptied when full."""
 
     def __init__(self, make):
-        self.make = make
+        self.make, self.size = make, 0
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+        ids = self.make(word)
+        # a character takes up to four bytes
+        size = WORD_BYTES + 4 * len(word) + len(ids)
+        if self.size + size > REMEMBERED_BYTES:
             self.clear()
-        self[word] = ids = self.make(word)
+            self.size = 0
+        if size <= REMEMBERED_BYTES:
+            self[word] = ids
+            self.size += size
         return ids
 
 

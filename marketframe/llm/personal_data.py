@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from marketframe.llm.sequence_tagger import SequenceTagger
-from marketframe.llm.tables import read
+from marketframe.llm.tables import read, sampled
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
@@ -36,6 +36,8 @@ Span = tuple[str, int, int]
 AROUND, WINDOW, STRIDE = 40, 96, 48
 #: Windows learned from, picked by hash.
 LEARNED_WINDOWS = 1500
+#: Documents that these windows come from, if there are more.
+LEARNED_DOCUMENTS = 200_000
 
 _EMAIL_LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _EMAIL_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -246,9 +248,9 @@ def _labelled_windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def train_from_rules(docs: DataFrame, windows: int = LEARNED_WINDOWS) -> SequenceTagger | None:
-    """Learn from at most ``windows`` labelled windows of ``docs`` (text), picked by hash."""
+    """Learn from at most ``windows`` labelled windows of about ``LEARNED_DOCUMENTS`` of ``docs`` (text), picked by hash."""
     rows = (
-        docs.select(F.explode(_labelled_windows("text")).alias("w"))
+        sampled(docs, LEARNED_DOCUMENTS).select(F.explode(_labelled_windows("text")).alias("w"))
         .select("w.*")
         .orderBy(F.xxhash64("x"), "x", "tags")
         .limit(windows)

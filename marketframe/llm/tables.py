@@ -14,9 +14,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder that all executors see (``spark.checkpoint.dir``); a local one only where none is set."""
+    """The folder that all executors see (``spark.checkpoint.dir``); if none is set, a new one where Spark runs on this machine alone."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors see")
         folder = tempfile.mkdtemp(prefix="corpus-")
         spark.conf.set("spark.checkpoint.dir", folder)
     return folder
@@ -33,6 +35,12 @@ def kept(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sampled(df: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, picked by hash, or all if there are no more."""
+    n = df.count()
+    return df if n <= rows else df.where(F.pmod(F.xxhash64(*df.columns), F.lit(n)) < rows)
+
+
 def fold(doc_id: str, folds: int) -> Column:
     """A row's fold for held-out tests: crc32 of the id's decimal digits, modulo ``folds``."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds

@@ -71,6 +71,15 @@ def test_bpe_matches_the_reference_encoder_and_round_trips(spark, ranks):
     assert digests[4].n_tokens == 0 and digests[0].decoded_sha256 == hashlib.sha256(texts()[0][1].encode()).hexdigest()
 
 
+def test_remembered_words_take_bounded_memory(ranks, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_BYTES", 20_000)
+    codec = byte_bpe.ByteBPE(ranks)
+    for i in range(300):
+        text = " ".join([f"word{i}", "漢" * 500, "x" * 20_000])
+        assert codec.decode(codec.encode(text)) == text
+        assert sum(4 * len(w) + len(ids) for w, ids in codec.pieces.items()) <= 20_000
+
+
 def test_languages_are_told_apart(spark):
     rows = [(i, words(i, 40, "abcdefgh" if i % 2 else "qrstuvwx"), "aa" if i % 2 else "bb") for i in range(80)]
     rows += [(100, None, "aa"), (101, "12 !", "bb"), (102, words(5, 9000, "qrstuvwx"), None)]
@@ -257,6 +266,16 @@ def test_main_text_of_pages(spark):
     assert out[90] == out[91] == out[93] == ""
 
 
+def test_tags_that_begin_like_skipped_ones_lose_no_text():
+    # invented page
+    html = (
+        "<p>one<svg-icon></svg-icon> two</p><title-bar>three</title-bar><svg/><p>four<svg width='1'/> five</p><select-menu>six</select-menu>"
+        "<svg><text>drawn</text></svg><select><option>a</select><p>seven</p><template>later</template><svg><p>eight</p>"
+    )
+    text = "".join(piece for _, _, piece in main_text.Page(html).pieces)
+    assert text.split() == "one twothreefour fivesixseveneight".split()
+
+
 def test_text_outside_of_elements_is_scored():
     # invented pages
     story = [f"The {w} went on, as far as anyone could tell, until the evening. Then it rained." for w in ("walk", "talk", "game", "song")]
