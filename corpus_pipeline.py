@@ -18,10 +18,15 @@ from marketframe.llm.tables import fold, kept, read
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be found: null texts and those without a letter."""
+    """Give documents without a ``lang`` the one found in their text, and drop those in which none can be found.
+
+    Those are null texts and texts without a letter. If no document names a language, there is none to give, and all others stay as they are.
+    """
     model = language_id.train(docs.where(fold("doc_id", 3) != 1))
-    language = language_id.language_column(model)("text")
-    return docs.where(language["lang_pred"] != language_id.UNKNOWN)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(language_id.HAS_LETTER))
+    found = docs.withColumn("_found", language_id.language_column(model)("text")["lang_pred"]).where(F.col("_found") != language_id.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,10 +45,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each document as often as its source's target weight asks: not at all, once or twice."""
+    """Take each document as often as its source's target weight asks: not at all, once or twice.
+
+    Documents that share an id, or have none, are taken equally often.
+    """
     copies = mixing.mix(kept(mixing.word_counts(docs))).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
     times = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_time")
-    return docs.join(copies, "doc_id").select(*docs.columns, times).drop("_time")
+    same = docs["doc_id"].eqNullSafe(copies["doc_id"])
+    return docs.join(copies, same).select(*[docs[c] for c in docs.columns], times).drop("_time")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
