@@ -76,6 +76,22 @@ def regularize(bars: DataFrame, instruments: DataFrame, holidays: DataFrame, col
     )
 
 
+def next_trading_day(df: DataFrame, instruments: DataFrame, holidays: DataFrame, date: str, out: str) -> DataFrame:
+    """Add the first day after ``date`` on which each symbol's exchange trades.
+
+    Days count as in :func:`business_days`. The search spans as many weeks as the exchange's
+    holidays could close, so it always ends at a trading day.
+    """
+    closed = holidays.where("exchange is not null and holiday_date is not null").groupBy("exchange").agg(F.collect_set("holiday_date").alias("_closed"))
+    known = df.join(instruments.select("symbol", "exchange"), "symbol", "left").join(closed, "exchange", "left")
+    every_day = F.coalesce(F.col("exchange").isin(list(ALL_DAYS_EXCHANGES)), F.lit(False))
+    shut = F.coalesce("_closed", F.array().cast("array<date>"))
+    weeks = F.floor(F.size(shut) / 5) + 2
+    days = F.sequence(F.date_add(date, 1), F.date_add(date, (7 * weeks).cast("int")))
+    open_days = F.filter(days, lambda d: (F.weekday(d) < 5) & ~F.array_contains(shut, d))
+    return known.select(*df.columns, F.when(every_day, F.date_add(date, 1)).otherwise(F.get(open_days, F.lit(0))).alias(out))
+
+
 def previous_weekday(d):
     """The weekday before a date: Friday for a Monday."""
     return F.when(F.weekday(d) == 0, F.date_sub(d, 3)).otherwise(F.date_sub(d, 1))
