@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators import conditions, selection, splits
+from marketframe.operators import conditions, periods, selection, splits, trend
 from marketframe.operators import windows as W
 from marketframe.operators.asof import attach_macro
 from marketframe.operators.events import clean_kind
-from marketframe.operators.peers import attach_peers
+from marketframe.operators.peers import attach_peers, market_return
 from marketframe.plans.analysis import CORRELATED
-from marketframe.plans.bars import clean_bars
+from marketframe.plans.bars import MARKET, clean_bars
 from marketframe.plans.features import lazy_training_rows
 from marketframe.plans.forecasting import score_test_split
 from marketframe.plans.macro import reduced_releases
@@ -62,3 +62,16 @@ def attach_traded_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     top = traded.groupBy(suffix).agg(F.max(F.struct("traded", "symbol")).alias("top")).select("top.*")
     peers = [row.symbol for row in top.orderBy(F.desc("traded"), "symbol").limit(PEERS).collect()]
     return attach_peers(bars.select("symbol", "date"), bars, peers)
+
+
+def relationship_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which each symbol's return keeps one relation to the market's."""
+    returns = W.add_simple_returns(clean_bars(LandedTables(spark, data_dir))).select("symbol", "date", "returns")
+    beside = market_return(returns, MARKET).where(F.col("symbol") != MARKET)
+    return periods.relationship_periods(beside, "market_return", "returns")
+
+
+def trend_bends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and by how much each symbol's long-term price trend changed."""
+    t = LandedTables(spark, data_dir)
+    return trend.trend_bends(clean_bars(t), t.instruments(), t.exchange_holidays())
