@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.sizing import checked_broadcast
@@ -114,3 +114,31 @@ def holiday_effects(returns: DataFrame, instruments: DataFrame, holidays: DataFr
     return flagged.groupBy("exchange", F.coalesce("_hit", F.lit(False)).alias("after_holiday")).agg(
         F.count(v).alias("n"), F.avg(v).alias("mean_return"), F.stddev_samp(v).alias("std_return")
     )
+
+
+def seasonally_adjust(values: DataFrame, keys=("series_id",)) -> DataFrame:
+    """Take the yearly pattern out of monthly and quarterly series.
+
+    ``values``: the keys, frequency ('M' or 'Q'), period (its first day), value; one row per period. ``trend`` is the centred mean over a
+    year, with half weight on its two ends, and null where a period is missing. ``seasonal`` is the mean distance from it for the month or quarter,
+    less the mean of all of them; a series that lacks one has none.
+    """
+    keys = list(keys)
+    year = F.when(F.col("frequency") == "M", 12).otherwise(4)
+    number = F.year("period") * year + F.floor((F.month("period") - 1) * year / 12)
+    rows = values.select(*keys, "frequency", "period", "value", number.cast("long").alias("_n"), year.alias("_m"))
+    # the frame holds a year of months; quarters use its inner part
+    order = Window.partitionBy(*keys, "frequency").orderBy("_n")
+
+    def centred(half: int) -> Column:
+        frame = order.rangeBetween(-half, half)
+        total = F.sum("value").over(frame) - (F.first("value").over(frame) + F.last("value").over(frame)) / 2
+        return F.when(F.count("value").over(frame) == 2 * half + 1, total / (2 * half))
+
+    rows = rows.withColumn("trend", F.when(F.col("_m") == 12, centred(6)).otherwise(centred(2))).withColumn("_season", F.col("_n") % F.col("_m"))
+    seasons = rows.groupBy(*keys, "frequency", "_m", "_season").agg(F.avg(F.col("value") - F.col("trend")).alias("_mean"))
+    whole = Window.partitionBy(*keys, "frequency")
+    pattern = seasons.withColumn("seasonal", F.when(F.count("_mean").over(whole) == F.col("_m"), F.col("_mean") - F.avg("_mean").over(whole)))
+    return rows.join(pattern.select(*keys, "frequency", "_season", "seasonal"), [*keys, "frequency", "_season"]).select(
+        *keys, "period", "value", "trend", "seasonal", (F.col("value") - F.col("seasonal")).alias("adjusted")
+    )

@@ -47,23 +47,40 @@ class Moments:
         n = (~np.isnan(values).any(1)).astype(float)
         return cls(n, values, np.zeros((*values.shape, values.shape[1])), values[:, 1:], values[:, 1:])
 
-    def before(self) -> Moments:
-        """For each group, the moments of all groups ahead of it."""
+    def _around_centre(self) -> tuple[np.ndarray, ...]:
+        """Per group the number of rows, and the sums and products of their distances from a common centre.
+
+        Such sums, in extended precision, lose nothing when they are added up and taken apart again.
+        """
         some = self.n > 0
         n = self.n.astype(np.longdouble)
         mean = np.where(some[:, None], self.mean, 0).astype(np.longdouble)
-        # sums around a common centre, in extended precision, lose nothing when they are taken apart again
         centre = (n @ mean) / max(n.sum(), 1)
         apart = np.where(some[:, None], mean - centre, 0)
         square = np.where(some[:, None, None], self.cov, 0) + apart[:, :, None] * apart[:, None, :]
-        earlier = lambda x: np.concatenate([np.zeros_like(x[:1]), np.cumsum(x, axis=0)[:-1]])
-        count = earlier(n)
-        least = np.maximum(count, 1)
-        shift = earlier(n[:, None] * apart) / least[:, None]
-        cov = earlier(n[:, None, None] * square) / least[:, None, None] - shift[:, :, None] * shift[:, None, :]
-        extreme = lambda x, none, over: np.concatenate([np.full_like(x[:1], none), over.accumulate(np.where(some[:, None], x, none), axis=0)[:-1]])
-        return Moments(
-            count.astype(float), (centre + shift).astype(float), cov.astype(float), extreme(self.low, np.inf, np.minimum), extreme(self.high, -np.inf, np.maximum)
+        low, high = np.where(some[:, None], self.low, np.inf), np.where(some[:, None], self.high, -np.inf)
+        return centre, n, n[:, None] * apart, n[:, None, None] * square, low, high
+
+    @classmethod
+    def _of_sums(cls, centre, n, first, second, low, high) -> Moments:
+        least = np.maximum(n, 1)
+        shift = first / least[:, None]
+        cov = second / least[:, None, None] - shift[:, :, None] * shift[:, None, :]
+        return cls(n.astype(float), (centre + shift).astype(float), cov.astype(float), low, high)
+
+    def before(self) -> Moments:
+        """For each group, the moments of all groups ahead of it."""
+        centre, *sums, low, high = self._around_centre()
+        earlier = lambda x, none=0, over=np.add: np.concatenate([np.full_like(x[:1], none), over.accumulate(x, axis=0)[:-1]])
+        return self._of_sums(centre, *map(earlier, sums), earlier(low, np.inf, np.minimum), earlier(high, -np.inf, np.maximum))
+
+    def united(self, members: np.ndarray) -> Moments:
+        """The moments of unions of groups; each row of ``members`` tells which groups one of them has."""
+        centre, n, first, second, low, high = self._around_centre()
+        of = members[:, :, None]
+        return self._of_sums(
+            centre, members @ n, members @ first, np.einsum("ug,gij->uij", members.astype(np.longdouble), second),
+            np.where(of, low, np.inf).min(1, initial=np.inf), np.where(of, high, -np.inf).max(1, initial=-np.inf),
         )
 
     def fit(self) -> np.ndarray:

@@ -72,6 +72,39 @@ def pooling_benefit(rows: DataFrame, target: str, features: Sequence[str]) -> Da
     return out.withColumn("chosen", (place == 1) & F.col("val_smape").isNotNull())
 
 
+def setup_search(rows: DataFrame, features: Sequence[str], horizons: Sequence[int], years: Sequence[int], price: str = "close") -> DataFrame:
+    """How well pooled regressions forecast the return over each of ``horizons`` rows, by the years of history they learn from.
+
+    ``rows``: symbol, date, the price and the features. For each 1 January a model is fitted on the rows of the last so many ``years``
+    (0: all) whose later price is known by then, and applied to the year that follows. Returns (cutoff, horizon, years, n_train, n,
+    mae, mae_baseline); the baseline is the mean of the fitted returns. Rows are aggregated once by the years of their two prices.
+    """
+    order = Window.partitionBy("symbol").orderBy("date")
+    ahead = [F.struct(F.lit(h).alias("horizon"), F.lead(price, h).over(order).alias("later"), F.lead("date", h).over(order).alias("until")) for h in horizons]
+    targets = rows.select("symbol", "date", price, *features, F.array(*ahead).alias("_ahead")).select("date", price, *features, F.inline("_ahead"))
+    targets = targets.withColumn("target", F.try_divide("later", price) - 1)
+    data = materialize(complete(targets, ["target", *features]).select(F.year("date").alias("year"), F.year("until").alias("known"), "horizon", "target", *features))
+    first = rows.agg(F.min("date")).head()[0]
+    groups = data.groupBy("horizon", "year", "known").agg(*moment_columns("target", features)).orderBy("horizon", "year", "known").toPandas()
+    asked = [
+        (int(cutoff), int(h), y)
+        for h in horizons for y in years for cutoff in sorted(set(groups.year))
+        if not y or (first.year, first.month, first.day) <= (cutoff - y, 1, 1)
+    ]
+    of = lambda c, h, y: (groups.horizon == h) & (groups.known < c) & ((groups.year >= c - y) | (y == 0))
+    members = np.array([of(*a) for a in asked], bool).reshape(len(asked), len(groups))
+    fitted = Moments.of_aggregates(groups).united(members)
+    models = [
+        (*a, coef, float(mean), int(n)) for a, coef, mean, n in zip(asked, as_lists(fitted.fit()), fitted.mean[:, 0], fitted.n) if coef
+    ]
+    stored = data.sparkSession.createDataFrame(models, "year int, horizon int, years int, coef array<double>, mean double, n_train bigint")
+    scored = data.join(F.broadcast(stored), ["year", "horizon"])  # a few rows per year
+    error = lambda p: F.avg(F.abs(p - F.col("target")))
+    return scored.groupBy(F.make_date("year", F.lit(1), F.lit(1)).alias("cutoff"), "horizon", "years").agg(
+        F.first("n_train").alias("n_train"), F.count("*").alias("n"), error(predicted(F.col("coef"), features)).alias("mae"), error(F.col("mean")).alias("mae_baseline")
+    )
+
+
 def _own(features: Sequence[str], target: str):
     def run(series: pd.DataFrame) -> pd.DataFrame:
         series = series.sort_values("date")

@@ -9,6 +9,8 @@ from marketframe import schemas
 from marketframe.operators import calendar, profile, timeseries
 from marketframe.operators import windows as W
 from marketframe.operators.asof import bounded_by_calendar
+from marketframe.operators.critical_values import verdicts
+from marketframe.operators.sizing import materialize
 from marketframe.plans.bars import MARKET, clean_bars
 from marketframe.plans.features import lazy_training_rows
 from marketframe.sources.tables import LandedTables
@@ -84,6 +86,13 @@ def cointegration(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.engle_granger(pairs, "y", "x")
 
 
+def stationarity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each symbol's price is stationary, or tied to the market's, by critical values for its own length."""
+    adf = adf_test(spark, data_dir).select("symbol", F.lit("adf").alias("test"), (F.col("n_obs") + 2).alias("n"), F.col("adf_stat").alias("statistic"))
+    tied = cointegration(spark, data_dir).select("symbol", F.lit("eg").alias("test"), F.col("n_common").alias("n"), F.col("eg_stat").alias("statistic"))
+    return verdicts(materialize(adf.unionByName(tied).where("statistic is not null")))
+
+
 def seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.seasonal_decompose(_bars(spark, data_dir), "close", 5)
 

@@ -14,6 +14,7 @@ from marketframe.operators import windows as W
 from marketframe.operators.peers import market_return
 from marketframe.sources import bars as B
 from marketframe.sources.catalog import list_schema, save_table
+from marketframe.sources.history import bar_versions
 from marketframe.sources.tables import LandedTables, table_path
 
 BAR_COLUMNS = ["symbol", "date", *schemas.BAR_VALUE_COLUMNS, "fetched_at"]
@@ -36,6 +37,12 @@ def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_bars(LandedTables(spark, data_dir)).select(*BAR_COLUMNS)
 
 
+def bars_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every version of each bar; :func:`marketframe.sources.history.bars_as_of` gives the bars of any past moment."""
+    t = LandedTables(spark, data_dir)
+    return save_table(bar_versions(t.raw_bars(), t.instruments()), "bars_history")
+
+
 def scan_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     t = LandedTables(spark, data_dir)
     return B.scan_bars(t.raw_bars(), t.instruments(), symbols=None, start="2017-01-01")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators import asof
 from marketframe.operators import windows as W
+from marketframe.operators.calendar import seasonally_adjust
 from marketframe.plans.bars import MARKET, clean_bars
 from marketframe.sources import releases as R
 from marketframe.sources.catalog import save_table
@@ -34,6 +35,16 @@ def publication_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.publication_lags(R.ingest_releases(LandedTables(spark, data_dir).macro_releases()))
 
 
+def seasonally_adjust_macro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly and quarterly series that are published unadjusted, without their yearly pattern."""
+    t = LandedTables(spark, data_dir)
+    unadjusted = t.macro_series().where("seasonal_adjustment = 'NSA' and frequency in ('M', 'Q')").select("series_id", "frequency")
+    known = R.ingest_releases(t.macro_releases()).where("value is not null").join(unadjusted, "series_id")
+    period = F.when(F.col("frequency") == "M", F.trunc("obs_date", "month")).otherwise(F.trunc("obs_date", "quarter"))
+    latest = known.groupBy("series_id", "frequency", period.alias("period")).agg(F.max(F.struct("obs_date", "release_date", "value")).alias("r"))
+    return seasonally_adjust(latest.select("series_id", "frequency", "period", "r.value"))
+
+
 def scan_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.scan_releases(LandedTables(spark, data_dir).macro_releases(), R.NATIONAL_SERIES, AS_OF)
 

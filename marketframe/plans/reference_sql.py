@@ -767,3 +767,54 @@ flagged AS (
     select="""SELECT exchange, after_holiday, count(returns) AS n, avg(returns) AS mean_return, stddev_samp(returns) AS std_return
 FROM flagged GROUP BY exchange, after_holiday""",
 )
+
+# Every version of each bar: one row per delivery time, kept where it differs from the one before.
+BARS_HISTORY = _with(
+    CLEAN_BARS_CTE,
+    """
+fetched AS (
+  SELECT symbol, date, fetched_at, open, high, low, close, volume, dividends, stock_splits
+  FROM typed_bars WHERE open > 0 AND high > 0 AND low > 0 AND close > 0 AND high >= low
+  QUALIFY row_number() OVER (PARTITION BY symbol, date, fetched_at ORDER BY delivery_id DESC) = 1
+), opened AS (
+  SELECT * FROM fetched
+  WINDOW w AS (PARTITION BY symbol, date ORDER BY fetched_at)
+  QUALIFY row_number() OVER w = 1
+    OR (open, high, low, close) IS DISTINCT FROM (lag(open) OVER w, lag(high) OVER w, lag(low) OVER w, lag(close) OVER w)
+    OR volume IS DISTINCT FROM lag(volume) OVER w OR dividends IS DISTINCT FROM lag(dividends) OVER w
+    OR stock_splits IS DISTINCT FROM lag(stock_splits) OVER w
+)""",
+    select="""
+SELECT symbol, date, CAST(row_number() OVER w AS INTEGER) AS version, fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to,
+       open, high, low, close, volume, dividends, stock_splits
+FROM opened WINDOW w AS (PARTITION BY symbol, date ORDER BY fetched_at)""",
+)
+
+# Unadjusted monthly and quarterly series without their yearly pattern. Years around a period are joined, not framed.
+SEASONALLY_ADJUST_MACRO = _with(
+    RELEASES_CTE,
+    """
+observed AS (
+  SELECT r.series_id, s.frequency, CASE s.frequency WHEN 'M' THEN 12 ELSE 4 END AS m, obs_date, value,
+         CAST(date_trunc(CASE s.frequency WHEN 'M' THEN 'month' ELSE 'quarter' END, obs_date) AS DATE) AS period
+  FROM releases r JOIN macro_series s USING (series_id)
+  WHERE s.seasonal_adjustment = 'NSA' AND s.frequency IN ('M', 'Q') AND value IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY r.series_id, period ORDER BY obs_date DESC, release_date DESC) = 1
+), numbered AS (
+  SELECT *, CAST(year(period) * m + (month(period) - 1) * m // 12 AS INTEGER) AS n FROM observed
+), trends AS (
+  SELECT a.series_id, a.n,
+         sum(b.value * CASE WHEN abs(b.n - a.n) = a.m // 2 THEN 0.5 ELSE 1 END) / any_value(a.m) AS trend
+  FROM numbered a JOIN numbered b ON b.series_id = a.series_id AND abs(b.n - a.n) <= a.m // 2
+  GROUP BY a.series_id, a.n HAVING count(*) = any_value(a.m) + 1
+), seasons AS (
+  SELECT series_id, n % m AS season, any_value(m) AS m, avg(value - trend) AS mean
+  FROM numbered JOIN trends USING (series_id, n) GROUP BY ALL
+), pattern AS (
+  SELECT series_id, season, mean - avg(mean) OVER (PARTITION BY series_id) AS seasonal
+  FROM seasons QUALIFY count(*) OVER (PARTITION BY series_id) = m
+)""",
+    select="""
+SELECT numbered.series_id, period, value, trend, seasonal, value - seasonal AS adjusted
+FROM numbered LEFT JOIN trends USING (series_id, n) LEFT JOIN pattern ON pattern.series_id = numbered.series_id AND season = n % m""",
+)

@@ -84,3 +84,10 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = materialize(known_features(clean_bars(t), reduced_releases(t, SERIES)))
     fit_next_day_model(rows)
     return save_table(score_next_day(rows, t.instruments(), t.exchange_holidays()), "next_day_forecast")
+
+
+def forecast_setup_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far ahead returns can be forecast best, and whether to learn from all history or from recent years."""
+    t = LandedTables(spark, data_dir)
+    rows = materialize(known_features(clean_bars(t), reduced_releases(t, SERIES)))
+    return refitting.setup_search(rows, POOLED_FEATURES, horizons=(1, 5, 21), years=(1, 2, 5, 0))

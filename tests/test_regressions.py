@@ -1,6 +1,7 @@
 """Regressions fitted from running sums against separate fits, and the next-day forecast by hand."""
 
 import datetime as dt
+import itertools
 
 import numpy as np
 import pandas as pd
@@ -114,6 +115,27 @@ def test_pooling_benefit_equals_separate_fits(spark):
     assert np.isnan(out.loc[("SAME", "own"), "val_smape"]) and out.loc["EARLY"].chosen.sum() == 0
 
 
+def test_setup_search_equals_separate_fits(spark):
+    rows = [[r[0], r[1], None if r[3] is None else 10 + abs(r[3]), *r[4:]] for r in invented() if r[0] != "SHORT"]
+    df = pd.DataFrame(rows, columns=["symbol", "date", "close", *FEATURES])
+    data = spark.createDataFrame(rows, "symbol string, date date, close double, a double, b double, c double")
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in refitting.setup_search(data, FEATURES, (1, 5), (1, 2, 0)).collect()}
+    want = {}
+    for horizon, years, year in itertools.product((1, 5), (1, 2, 0), (2020, 2021, 2022)):
+        later = df.groupby("symbol").shift(-horizon)
+        whole = df.assign(y=later.close / df.close - 1, until=later.date).dropna()
+        cutoff = dt.date(year, 1, 1)
+        start = dt.date(year - years, 1, 1) if years else dt.date.min
+        past = whole[(whole.until < cutoff) & (whole.date >= start)]
+        now = whole[[d.year == year for d in whole.date]]
+        fit = separate_fit(past)
+        if fit and len(now) and (not years or df.date.min() <= start):
+            p = [fit(row) for _, row in now.iterrows()]
+            want[cutoff, horizon, years] = (len(past), len(now), np.mean(abs(p - now.y)), np.mean(abs(past.y.mean() - now.y)))
+    assert len(want) >= 5 and found.keys() == want.keys()
+    assert all(found[k] == pytest.approx(want[k], rel=1e-8) for k in want)
+
+
 def test_running_moments_keep_their_precision():
     rng = np.random.default_rng(0)
     values = np.column_stack([rng.normal(size=3000), 1e5 + rng.normal(size=3000) / 100, rng.normal(size=3000)])
