@@ -17,7 +17,7 @@ id, which should be equal, one counts. An anchor without positives has no result
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from marketframe.llm.parts import part_of, search_parts
 from marketframe.llm.tables import kept
 
 #: Components are multiplied by this and rounded down.
@@ -120,34 +121,19 @@ _FOUND = "anchor_id long, positive_id long, positive_score long, vec_id long, sc
 
 def _search(rows: DataFrame, anchors: DataFrame, parts: int, dtype: type, find: Callable[..., list[tuple]]) -> DataFrame:
     """What ``find`` gives for each anchor in each part of ``rows``."""
-    columns = ["vec_id", "label", "vector", "positives"]
-    held = rows.select("part", F.lit(False).alias("asks"), "vec_id", "label", "vector", F.lit(None).cast(_POSITIVES).alias("positives"))
-    sent = anchors.select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.lit(True).alias("asks"), *columns)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def matrix(of: pa.Table) -> np.ndarray:
-            return of["vector"].combine_chunks().flatten().to_numpy().reshape(len(of), -1).astype(dtype)
-
-        waiting, part = [], None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            waiting.append(table.filter(pa.compute.invert(table["asks"])))
-            asked = table.filter(table["asks"])
-            if not len(asked):
-                continue
-            if part is None:
-                own = pa.concat_tables(waiting)
-                if not len(own):
-                    return
-                part = Part(own["vec_id"].to_numpy(), np.array(own["label"].to_pylist()), matrix(own))
-            waiting, out = [], []
-            for anchor, vector in zip(asked.select(["vec_id", "label", "positives"]).to_pylist(), matrix(asked)):
-                out += [(anchor["vec_id"], *found) for found in find(part, anchor, vector)]
-            names = ["anchor_id", "positive_id", "positive_score", "vec_id", "score"]
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * 5)], names)
-
-    # a part's own rows come before the anchors
-    return held.unionByName(sent).repartitionById(parts, F.col("part")).sortWithinPartitions("asks").mapInArrow(run, _FOUND)
+
+    def matrix(of: pa.Table) -> np.ndarray:
+        return of["vector"].combine_chunks().flatten().to_numpy().reshape(len(of), -1).astype(dtype)
+
+    def index(own: pa.Table) -> Part:
+        return Part(own["vec_id"].to_numpy(), np.array(own["label"].to_pylist()), matrix(own))
+
+    def answer(part: Part, asked: pa.Table) -> list[tuple]:
+        each = zip(asked.select(["vec_id", "label", "positives"]).to_pylist(), matrix(asked))
+        return [(anchor["vec_id"], *found) for anchor, vector in each for found in find(part, anchor, vector)]
+
+    known = anchors.select("vec_id", "label", "vector", "positives")
+    return search_parts(rows.withColumn("positives", F.lit(None).cast(_POSITIVES)), known, parts, index, answer, _FOUND)
 
 
 def mine(table: DataFrame, is_anchor: Column, positives: int = POSITIVES, negatives: int = NEGATIVES,
@@ -171,7 +157,7 @@ def mine(table: DataFrame, is_anchor: Column, positives: int = POSITIVES, negati
     parts = -(-n // part_rows) or 1
     # whole numbers below 2**53 are exact as doubles, which multiply faster
     dtype = float if (largest or 0) ** 2 * size < 1 << 53 else int
-    rows = kept(rows.where(F.size("vector") == (size or -1)).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")))
+    rows = kept(rows.where(F.size("vector") == (size or -1)).withColumn("part", part_of("vec_id", parts)))
     anchors = rows.where("asks").dropDuplicates(["vec_id"]).withColumn("positives", F.lit(None).cast(_POSITIVES))
 
     found = _search(rows, anchors, parts, dtype, lambda part, a, v: find_positives(part, a, v, positives))

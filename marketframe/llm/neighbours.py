@@ -3,8 +3,8 @@
 A vector is described by its nearest pivots, in order. Each part of the table posts its
 vectors in the inverted files of their pivots; a query reads the files of its own
 pivots, ranks what it finds by footrule distance (how far the shared pivots
-moved) and measures the true distance of the best. Every vector is indexed; only the pivots
-come from a bounded sample. Queries come in blocks of bounded size.
+moved) and measures the true distance of the best. Every vector is indexed, once; only the pivots
+come from a bounded sample. Queries stream by every part and never meet in one place.
 
 Vectors that are null, zero, or hold a null or non-finite component take no part,
 nor do those whose length is not the sample's most common one. Equal vectors share one
@@ -13,24 +13,22 @@ entry in a part and are returned in the order of their ids.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from marketframe.llm.tables import read
+from marketframe.llm.parts import part_of, search_parts
+from marketframe.llm.tables import read, sampled
 
 PIVOTS, NEAREST_PIVOTS = 128, 32
 #: Vectors drawn, by hash, to choose pivots from.
 SAMPLE = 4096
 #: Best-ranked entries measured per query in each part: this share of them, and at least so many.
 MEASURED_SHARE, MEASURED_LEAST = 0.2, 1000
-QUERY_BLOCK = 4096
 #: Vectors indexed together.
-PART = 20_000
+PART = 10_000
 
 
 def usable(vector: str) -> Column:
@@ -59,78 +57,63 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(apart, axis=1, kind="stable")[:, :NEAREST_PIVOTS]
 
 
-def search_part(ids, vectors, pivots, query_ids, queries, query_pivots, k: int) -> list[tuple[int, int, float]]:
-    """(query, id, distance) of each query's ``k`` nearest found in one part of the table."""
-    order = np.argsort(ids, kind="stable")
-    ids, vectors = ids[order], vectors[order]
-    distinct, entry = np.unique(vectors, axis=0, return_inverse=True)
-    by_entry = np.argsort(entry.ravel(), kind="stable")
-    starts = np.searchsorted(entry.ravel()[by_entry], np.arange(len(distinct) + 1))
-    ranked = nearest_pivots(distinct, pivots)
-    length = ranked.shape[1]
-    posted = np.argsort(ranked.ravel(), kind="stable")
-    files = np.searchsorted(ranked.ravel()[posted], np.arange(len(pivots) + 1))
-    measured = min(len(distinct), max(MEASURED_LEAST, int(MEASURED_SHARE * len(distinct))))
-    found = []
-    for query, vector, own in zip(query_ids, queries, query_pivots):
+class Part:
+    """The distinct vectors of one part of the table, posted in the files of their pivots."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray):
+        order = np.argsort(ids, kind="stable")
+        self.pivots = pivots
+        self.vectors, entry = np.unique(vectors[order], axis=0, return_inverse=True)
+        by_entry = np.argsort(entry.ravel(), kind="stable")
+        self.ids = ids[order][by_entry]
+        self.starts = np.searchsorted(entry.ravel()[by_entry], np.arange(len(self.vectors) + 1))
+        ranked = nearest_pivots(self.vectors, pivots)
+        self.length = ranked.shape[1]
+        self.posted = np.argsort(ranked.ravel(), kind="stable")
+        self.files = np.searchsorted(ranked.ravel()[self.posted], np.arange(len(pivots) + 1))
+        self.measured = min(len(self.vectors), max(MEASURED_LEAST, int(MEASURED_SHARE * len(self.vectors))))
+
+    def nearest(self, query: int, vector: np.ndarray, own: np.ndarray, k: int) -> list[tuple[int, int, float]]:
+        """(query, id, distance) of the ``k`` nearest found to a vector whose nearest pivots are ``own``."""
         # a pivot that only one of the two has counts as if it came just after the last
-        saved = np.zeros(len(distinct))
+        saved = np.zeros(len(self.vectors))
         for place, pivot in enumerate(own):
-            at = posted[files[pivot] : files[pivot + 1]]
-            other = at % length
-            saved[at // length] += 2 * length - place - other - np.abs(place - other)
-        best = np.argpartition(-saved, measured - 1)[:measured]
-        distance = np.sqrt(((distinct[best] - vector) ** 2).sum(1))
+            at = self.posted[self.files[pivot] : self.files[pivot + 1]]
+            other = at % self.length
+            saved[at // self.length] += 2 * self.length - place - other - np.abs(place - other)
+        best = np.argpartition(-saved, self.measured - 1)[: self.measured]
+        distance = np.sqrt(((self.vectors[best] - vector) ** 2).sum(1))
         limit = np.sort(distance)[min(k, len(distance) - 1)]
         rows = []
         for e, d in zip(best[distance <= limit], distance[distance <= limit]):
-            same = ids[by_entry[starts[e] : min(starts[e] + k + 1, starts[e + 1])]]
+            same = self.ids[self.starts[e] : min(self.starts[e] + k + 1, self.starts[e + 1])]
             rows += [(float(d), int(i)) for i in same if i != query]
-        found += [(int(query), i, d) for d, i in sorted(rows)[:k]]
-    return found
+        return [(query, i, d) for d, i in sorted(rows)[:k]]
 
 
 def nearest(table: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest other rows of ``table`` (vec_id, embedding) to each query row."""
     rows = table.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("asks"))
     rows = rows.where(F.col("vec_id").isNotNull() & usable("embedding"))
-    sample = rows.select("embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()["embedding"].to_pylist()
+    some = sampled(rows.select("vec_id", "embedding"), 2 * SAMPLE)
+    sample = some.select("embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()["embedding"].to_pylist()
     sizes = [len(v) for v in sample]
     size = max(sorted(set(sizes)), key=sizes.count, default=0)
-    rows = rows.where(F.size("embedding") == size)
     pivots = choose_pivots(np.array([v for v in sample if len(v) == size])) if size else np.zeros((0, 0))
-    asked = rows.where("asks").select("vec_id", "embedding")
-    blocks = -(-asked.count() // QUERY_BLOCK)
-    parts = []
-    for block in range(blocks):
-        queries = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-        query_ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries["embedding"].combine_chunks())
-        query_pivots = nearest_pivots(vectors, pivots)
-        shared = table.sparkSession.sparkContext.broadcast((pivots, query_ids, vectors, query_pivots))
-
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            def part(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-                of = pa.Table.from_batches(held).combine_chunks()
-                pivots, *asked = shared.value
-                found = search_part(of["vec_id"].to_numpy(), _matrix(of["embedding"].combine_chunks()), pivots, *asked, k)
-                columns = list(zip(*found)) or [[], [], []]
-                return pa.record_batch([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())], ["query_id", "vec_id", "score"])
-
-            held: list[pa.RecordBatch] = []
-            for batch in batches:
-                held.append(batch)
-                if sum(map(len, held)) >= PART:
-                    yield part(held)
-                    held = []
-            if sum(map(len, held)):
-                yield part(held)
-
-        parts.append(rows.select("vec_id", "embedding").mapInArrow(search, "query_id long, vec_id long, score double"))
-    if not parts:
-        return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    found = parts[0]
-    for more in parts[1:]:
-        found = found.unionByName(more)
+    rows = rows.where(F.size("embedding") == (size or -1))
+    parts = -(-rows.count() // PART) or 1
+    queries = rows.where("asks").select("vec_id", "embedding")
+
+    def answer(part: Part, asked: pa.Table) -> list[tuple]:
+        vectors = _matrix(asked["embedding"].combine_chunks())
+        each = zip(asked["vec_id"].to_pylist(), vectors, nearest_pivots(vectors, pivots))
+        return [found for query, vector, own in each for found in part.nearest(query, vector, own, k)]
+
+    found = search_parts(
+        rows.withColumn("part", part_of("vec_id", parts)), queries, parts,
+        lambda own: Part(own["vec_id"].to_numpy(), _matrix(own["embedding"].combine_chunks()), pivots), answer,
+        "query_id long, vec_id long, score double",
+    )
     order = W.partitionBy("query_id").orderBy("score", "vec_id")
     return found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
