@@ -23,10 +23,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Those are null texts and texts without a letter. If no document names a language, there is none to give, and all others stay as they are.
     """
     model = language_id.train(docs.where(fold("doc_id", 3) != 1))
+    # the classifier gives these an answer, and only these; a condition on its answer would make Spark run it twice
+    docs = docs.where(F.col("text").rlike(language_id.HAS_LETTER))
     if not model.languages:
-        return docs.where(F.col("text").rlike(language_id.HAS_LETTER))
-    found = docs.withColumn("_found", language_id.language_column(model)("text")["lang_pred"]).where(F.col("_found") != language_id.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
+        return docs
+    return docs.withColumn("lang", F.coalesce("lang", language_id.language_column(model)("text")["lang_pred"]))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
