@@ -8,7 +8,8 @@ is reached. Candidates are then compared exactly.
 
 Groups of copies may be large. Texts with equal shingles are one entry from the
 start, candidates are connected through one member of each prefix, and comparing is dealt out in
-blocks that return sums and a few edges per text, never all pairs.
+blocks that return sums and a few edges per text, never all pairs. Large groups held together by chains, such as
+pages with a common template, are compared prefix by prefix instead of as a whole.
 
 Words are what white space separates, in lower case (A-Z). A text of one to four
 words has one shingle, all of it. Texts that are null or hold no word are like no other.
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
@@ -111,17 +112,43 @@ def chance(similarity, depth: int):
     return 1 - (1 - similarity**depth) ** TREES
 
 
+def prefixes(depth: int) -> Column:
+    """Hashes of the first ``depth`` labels in each trie."""
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(t, F.substring("signature", t * (4 * DEPTH) + 1, F.lit(4 * depth)))
+    )
+
+
 def candidate_groups(entries: DataFrame, depth: int) -> DataFrame:
     """(id, root): texts connected by shared prefixes of ``depth`` labels."""
-    labels = F.transform(
-        F.sequence(F.lit(0), F.lit(TREES - 1)),
-        lambda t: F.struct(t.alias("tree"), F.substring("signature", t * (4 * DEPTH) + 1, F.lit(4 * depth)).alias("prefix")),
-    )
-    posted = entries.select("id", F.explode(labels).alias("at")).select("id", F.xxhash64("at.tree", "at.prefix").alias("at"))
+    posted = entries.select("id", F.explode(prefixes(depth)).alias("at"))
     first = posted.groupBy("at").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     return components(posted.join(first, "at").select(F.col("id").alias("a"), "b"))
 
 
+def compared_groups(entries: DataFrame, groups: DataFrame, depth: int) -> DataFrame:
+    """Who is compared with whom: (id, copies, shingles, root, tree, before), one row per text and group.
+
+    A connected group that fits in a block is compared as a whole (tree -1). Texts may also be connected by long chains, as
+    pages are that share a template. So a larger group is taken apart where that saves comparisons: only texts with a common
+    prefix meet, once per trie, and ``before`` holds their prefixes in the earlier tries, where a pair may have met already.
+    """
+    members = kept(entries.join(groups, "id").select("id", "root", "copies", "shingles", prefixes(depth).alias("prefixes")))
+    sizes = members.groupBy("root").agg(F.sum("shingles").alias("total"), F.count("*").alias("texts"))
+    large = sizes.where((F.col("total") > BLOCK_SHINGLES) | (F.col("texts") > BLOCK_TEXTS)).select("root", "texts")
+    posted = members.join(large, "root").select("*", F.posexplode("prefixes").alias("tree", "at"))
+    met = posted.groupBy("root", "texts", "at").agg(F.count("*").cast("double").alias("n"))
+    apart = kept(met.groupBy("root", "texts").agg(F.sum(F.col("n") * F.col("n")).alias("pairs")).where("pairs < double(texts) * texts").select("root"))
+    whole = members.join(apart, "root", "left_anti").select(
+        "id", "copies", "shingles", "root", F.lit(-1).alias("tree"), F.lit(None).cast("array<bigint>").alias("before")
+    )
+    shared = met.where("n > 1").join(apart, "root").select("at")
+    by_prefix = posted.join(apart, "root").join(shared, "at").select(
+        "id", "copies", "shingles", F.col("at").alias("root"), "tree", F.slice("prefixes", F.lit(1), F.col("tree")).alias("before")
+    )
+    return kept(whole.unionByName(by_prefix))
+
+
 def _compare(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Jaccard similarity of each set in ``left`` with each in ``right`` (positions in ``sets``)."""
     sizes = np.array([len(s) for s in sets])
@@ -156,6 +183,9 @@ def _verify(depth: int):
             linked = alike >= THRESHOLD - 1e-6
             if not across:
                 np.fill_diagonal(linked, False)
+            if group.tree.iloc[0] > 0:
+                for earlier in np.stack(group.before.to_list(), axis=1):
+                    linked &= earlier[left][:, None] != earlier[right]
             found = np.where(linked, 1 / chance(np.maximum(alike, THRESHOLD), depth), 0)
             least = ids.copy()
             while True:
@@ -174,22 +204,27 @@ def _verify(depth: int):
     return verify
 
 
-def verified_links(entries: DataFrame, docs: DataFrame, groups: DataFrame, depth: int) -> DataFrame:
-    """Compare all texts within each group exactly; large groups in pairs of blocks, small ones several at a time."""
-    members = entries.join(groups, "id").select("id", "root", "copies", "shingles")
+def verified_links(docs: DataFrame, members: DataFrame, depth: int) -> DataFrame:
+    """Compare all texts within each group exactly; large groups in pairs of blocks, small ones several at a time.
+
+    ``members`` comes from :func:`compared_groups`. Each text is read and cut into shingles once, whatever the number of its groups.
+    """
     sizes = members.groupBy("root").agg(F.sum("shingles").alias("total"), F.count("*").alias("texts"))
     packs = F.greatest(F.lit(1), F.ceil(F.lit(members.agg(F.sum("shingles")).head()[0] or 0) / BLOCK_SHINGLES))
     blocks = F.ceil(F.greatest(F.col("total") / BLOCK_SHINGLES, F.col("texts") / BLOCK_TEXTS)).cast("int")
-    placed = members.join(sizes, "root").select("id", "root", "copies", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"))
+    place = F.struct("root", "tree", "before", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"))
+    # a text has one place, or one per trie
+    placed = members.join(sizes, "root").groupBy("id", "copies").agg(F.collect_list(place).alias("places"))
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(placed, "id").dropDuplicates(["id"])
     other = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(F.least("own", o).alias("low"), F.greatest("own", o).alias("high")))
     alone = F.struct(F.pmod(F.xxhash64("root"), packs).alias("task"), F.lit(-1).alias("low"), F.lit(-1).alias("high"))
     task = F.when(F.col("blocks") == 1, alone).otherwise(F.struct(F.col("root").alias("task"), "pair.low", "pair.high"))
     dealt = (
-        texts.select("id", "root", "copies", "blocks", "own", _shingle_bytes("text").alias("set"))
+        texts.select("id", "copies", "places", _shingle_bytes("text").alias("set"))
+        .select("id", "copies", "set", F.inline("places"))
         .withColumn("pair", F.explode(other))
         .withColumn("side", F.when(F.col("own") > F.col("pair.low"), 1).otherwise(0))
-        .select("id", "root", "copies", "set", "side", task.alias("task"))
+        .select("id", "root", "copies", "set", "side", "tree", "before", task.alias("task"))
     )
     return kept(dealt.groupBy("task").applyInPandas(_verify(depth), "a long, b long, links long, pairs long, expected double"))
 
@@ -208,7 +243,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     depth = max(d for d in range(1, DEPTH + 1) if d == 1 or chance(THRESHOLD, d) >= FIRST_CHANCE)
     while True:
-        links = verified_links(entries, docs, candidate_groups(entries, depth), depth)
+        links = verified_links(docs, compared_groups(entries, candidate_groups(entries, depth), depth), depth)
         found, expected = links.agg(F.sum("pairs"), F.sum("expected")).head()
         if depth == 1 or not found or found >= TARGET_RECALL * expected:
             break

@@ -129,7 +129,7 @@ def test_two_blocks_are_compared_like_one():
     import pandas as pd
 
     sets = [near_duplicates.shingles((words(1, 60) + f" {i}" * (i % 3)).encode()).tobytes() for i in range(8)]
-    rows = pd.DataFrame({"id": range(8), "root": 0, "copies": 1, "set": sets, "side": 0})
+    rows = pd.DataFrame({"id": range(8), "root": 0, "copies": 1, "set": sets, "side": 0, "tree": -1, "before": None})
     whole = near_duplicates._verify(5)(rows).groupby("a").links.sum()
     halves = [rows[:4], rows[4:], rows.assign(side=[0] * 4 + [1] * 4)]
     assert (pd.concat([near_duplicates._verify(5)(h) for h in halves]).groupby("a").links.sum() == whole).all()
@@ -153,6 +153,31 @@ def test_large_groups_of_short_texts_are_compared_in_bounded_blocks(spark, monke
     assert {(r.class_id, r.n_links) for r in near_duplicates.near_duplicates(docs).collect()} == {(0, 4999)}
 
 
+@pytest.mark.parametrize("largest", [40, 2000])
+def test_chained_groups_are_compared_by_prefix(spark, monkeypatch, largest):
+    """Invented pages with a common template of 45% of their words, one in four with a near copy."""
+    template, rows = words(5, 90), []
+    for i in range(600):
+        own = words(1000 + i, 110)
+        rows.append((2 * i, f"{template} {own}"))
+        if i % 4 == 0:
+            rows.append((2 * i + 1, f"{template} {own} and more"))
+    compared = []
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", largest)
+    groups = near_duplicates.compared_groups
+
+    def watched(*args):
+        members = groups(*args)
+        compared.append(members.groupBy("root", "tree").count().agg(F.sum(F.col("count") * F.col("count"))).head()[0])
+        return members
+
+    monkeypatch.setattr(near_duplicates, "compared_groups", watched)
+    out = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in out} == {i: (i - i % 2, int(i % 8 < 2)) for i, _ in rows}
+    if largest == 40:
+        assert compared[0] < len(rows) ** 2 / 8
+
+
 def test_language_model_counts_and_beats_word_counts(spark):
     pairs = [f"{a} {a}{a} " * 30 for a in "abcdefghij"]
     rows = [(i, " ".join(random.Random(i).sample(pairs, 5))) for i in range(60)] + [(60, None), (61, ""), (62, "Never seen"), (62, "Never seen")]
