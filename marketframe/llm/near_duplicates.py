@@ -213,8 +213,8 @@ def verified_links(docs: DataFrame, members: DataFrame, depth: int) -> DataFrame
     packs = F.greatest(F.lit(1), F.ceil(F.lit(members.agg(F.sum("shingles")).head()[0] or 0) / BLOCK_SHINGLES))
     blocks = F.ceil(F.greatest(F.col("total") / BLOCK_SHINGLES, F.col("texts") / BLOCK_TEXTS)).cast("int")
     place = F.struct("root", "tree", "before", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"))
-    # a text has one place, or one per trie
-    placed = members.join(sizes, "root").groupBy("id", "copies").agg(F.collect_list(place).alias("places"))
+    # a text has one place, or one per trie; stored, so that Spark knows how small the table is before it moves any text
+    placed = kept(members.join(sizes, "root").groupBy("id", "copies").agg(F.collect_list(place).alias("places")))
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(placed, "id").dropDuplicates(["id"])
     other = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(F.least("own", o).alias("low"), F.greatest("own", o).alias("high")))
     alone = F.struct(F.pmod(F.xxhash64("root"), packs).alias("task"), F.lit(-1).alias("low"), F.lit(-1).alias("high"))
