@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.plans.features import SPLITS, lazy_training_rows
 from marketframe.operators.sizing import materialize
-from marketframe.plans.forecasting import load_linear_model
+from marketframe.plans.bars import MARKET
+from marketframe.plans.forecasting import POOLED_FEATURES, load_linear_model
+from marketframe.plans.regressions import SERIES, fit_daily_return_model
+from marketframe.sources.models import load_model, model_exists
 from marketframe.sources.tables import LandedTables
 from marketframe.sources.versions import DatasetVersions
+from marketframe.streaming.day_scoring import DayScoring, day_events
 from marketframe.streaming.ingest import ingest_stream
 from marketframe.streaming.merge import apply_deliveries
 from marketframe.streaming.scoring import PredictionSink, sink_events
@@ -54,6 +60,21 @@ def score_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.rows()
 
 
+def stream_macro_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each day's return from the day before, while bars and macro publications arrive on two streams.
+
+    The model is fitted on the first run and loaded by later ones, which go on where the last one stopped.
+    """
+    t = LandedTables(spark, data_dir)
+    key = state_key(spark, data_dir)
+    root = f"{checkpoint_root(spark)}/stream_macro_scoring/{key}"
+    name = f"daily_return_{re.sub('[^a-z0-9]', '_', key.lower())}"
+    model = load_model(spark, name) if model_exists(spark, name) else fit_daily_return_model(t, name)
+    bars, releases = (t.stream(table, max_files_per_trigger=1) for table in ("raw_bars", "macro_releases"))
+    scoring = DayScoring(spark, f"{root}/tables", model, POOLED_FEATURES, SERIES)
+    return scoring.run(day_events(bars, t.instruments(), releases, MARKET, SERIES), f"{root}/checkpoint")
+
+
 def publish_dataset_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the training rows as a new described version; read it and the one before it back.
 

@@ -22,6 +22,7 @@ from marketframe.sources.tables import LandedTables
 
 SERIES = ["XINFL10", "XPOLRATE", "XJOBLESS"]
 NEXT_DAY_MODEL = "next_day"
+DAILY_MODEL = "daily_return"
 
 
 def model_rows(t: LandedTables) -> DataFrame:
@@ -30,6 +31,14 @@ def model_rows(t: LandedTables) -> DataFrame:
     return rows.select("symbol", "date", "split", "returns", *POOLED_FEATURES)
 
 
+def fit_daily_return_model(t: LandedTables, name: str = DAILY_MODEL) -> dict[str, float]:
+    """Fit the daily return on the day before over all symbols' training rows, and store the model; without terms if the fit isn't unique."""
+    fit = fits(model_rows(t).where("split = 'train'"), [], "returns", POOLED_FEATURES).head()
+    coef = fit.coef if fit and fit.coef and None not in fit.coef else []
+    save_model(t.spark, name, dict(zip(["intercept", *POOLED_FEATURES], coef)))
+    return load_model(t.spark, name)
+
+
 def retraining_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a pooled return model's error grows with the months since its training ended."""
     return refitting.error_by_age(model_rows(LandedTables(spark, data_dir)), "returns", POOLED_FEATURES)

@@ -19,3 +19,9 @@ def load_model(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE)
     """A stored model's weight by term. Read from its folder, so that a later session finds it whatever its catalog knows."""
     rows = spark.read.schema(SCHEMA).parquet(table_location(spark, f"model_{name}", database))
     return {r.term: r.weight for r in rows.collect()}
+
+
+def model_exists(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> bool:
+    """Whether a model of that name has been stored completely."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_location(spark, f'model_{name}', database)}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
