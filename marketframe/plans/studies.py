@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators import conditions, periods, selection, splits, trend
+from marketframe.operators import conditions, periods, portfolio, selection, splits, trend
 from marketframe.operators import windows as W
 from marketframe.operators.asof import attach_macro
 from marketframe.operators.events import clean_kind
 from marketframe.operators.peers import attach_peers, market_return
+from marketframe.operators.sizing import materialize
 from marketframe.plans.analysis import CORRELATED
 from marketframe.plans.bars import MARKET, clean_bars
 from marketframe.plans.features import lazy_training_rows
@@ -75,3 +76,9 @@ def trend_bends(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and by how much each symbol's long-term price trend changed."""
     t = LandedTables(spark, data_dir)
     return trend.trend_bends(clean_bars(t), t.instruments(), t.exchange_holidays())
+
+
+def portfolio_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How to spread money over all symbols in each month, so that their movements offset each other best."""
+    bars = materialize(clean_bars(LandedTables(spark, data_dir)).select("symbol", "date", "close"))
+    return portfolio.monthly_weights(bars, MARKET)
