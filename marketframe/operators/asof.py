@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.names import series_suffix, unique_mapping
+from marketframe.operators.long_series import carry_forward
 from marketframe.operators.sizing import checked_broadcast
 from marketframe.operators.windows import KEYS, TIME, forward_fill
 
@@ -151,6 +152,7 @@ def asof_join(
     columns: Sequence[str],
     strict: bool = False,
     prefix: str = "",
+    period: str | None = None,
 ) -> DataFrame:
     """For each left row, the right row with the greatest ``right_time`` <= ``left_time``.
 
@@ -159,7 +161,8 @@ def asof_join(
     same time (after them when ``strict``); ``last(ignorenulls)`` of a struct
     carries the latest right row forward. Right rows are dropped afterwards, so
     the left row count never changes. A plain inequality join would compare
-    every pair in a key; this sorts each key once.
+    every pair in a key; this sorts each key once. With ``period`` (such as
+    ``month``) several tasks share a key with many rows, one for each period.
     """
     by = list(by)
     payload = F.struct(*[F.col(c) for c in columns])
@@ -172,8 +175,12 @@ def asof_join(
         payload.alias("_p"),
     )
     unioned = rows_left.unionByName(rows_right, allowMissingColumns=True)
-    w = Window.partitionBy(*by).orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, 0)
-    carried = unioned.withColumn("_p", F.last("_p", ignorenulls=True).over(w)).where(F.col("_side") == 1)
+    if period:
+        carried = carry_forward(unioned, {"_p": F.col("_p")}, by, ["_t", "_side"], period)
+    else:
+        w = Window.partitionBy(*by).orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, 0)
+        carried = unioned.withColumn("_p", F.last("_p", ignorenulls=True).over(w))
+    carried = carried.where(F.col("_side") == 1)
     return carried.select(
         *[c for c in left.columns], *[F.col(f"_p.{c}").alias(prefix + c) for c in columns]
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketframe.operators.long_series import carry_forward
+
 KEYS = ("symbol",)
 TIME = "date"
 
@@ -65,19 +67,22 @@ def lag_columns(df: DataFrame, cols: Sequence[str], n: int = 1, keys=KEYS, time=
     return df.withColumns({c: F.lag(c, n).over(w) for c in cols})
 
 
-def forward_fill(df: DataFrame, cols: Sequence[str], suffix: str = "", keys=KEYS, time=TIME) -> DataFrame:
+def forward_fill(df: DataFrame, cols: Sequence[str], suffix: str = "", keys=KEYS, time=TIME, period: str | None = None) -> DataFrame:
     """Carry each column's latest non-missing value forward, without limit.
 
     NaN counts as missing. Leading gaps stay NULL. With ``suffix`` the filled
-    values go to new columns ``<col><suffix>``.
+    values go to new columns ``<col><suffix>``. With ``period`` (such as ``month``) long
+    series are filled by several tasks, one for each period.
     """
     w = running(keys, time)
-    out = {}
+    values = {}
     for c in cols:
         dtype = dict(df.dtypes)[c]
         v = F.nanvl(F.col(c), F.lit(None).cast("double")) if dtype in ("double", "float") else F.col(c)
-        out[c + suffix] = F.last(v, ignorenulls=True).over(w)
-    return df.withColumns(out)
+        values[c + suffix] = v
+    if period:
+        return carry_forward(df, values, keys, [time], period)
+    return df.withColumns({out: F.last(v, ignorenulls=True).over(w) for out, v in values.items()})
 
 
 def rolling_stats(df: DataFrame, col: str = "close", n: int = 20, keys=KEYS, time=TIME) -> DataFrame:
