@@ -20,7 +20,9 @@ def ticks(spark):
             price = [None, float("nan"), float(rng.integers(1, 99))][rng.choice(3, p=[0.6, 0.2, 0.2])]
             rows.append((symbol, start + dt.timedelta(minutes=int(minute)), price, "x" if rng.random() < 0.001 else None))
     rows.append(("quiet", None, 7.0, None))
-    return spark.createDataFrame(rows, "symbol string, at timestamp, price double, note string").cache()
+    ticks = spark.createDataFrame(rows, "symbol string, at timestamp, price double, note string").cache()
+    yield ticks
+    ticks.unpersist()
 
 
 def same(a, b) -> bool:
@@ -53,4 +55,3 @@ def test_a_busy_symbol_is_shared_by_tasks(spark, ticks):
         assert tasks(forward_fill(busy, ["price"], time="at", period="week")) > 4
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-        ticks.unpersist()
