@@ -180,7 +180,8 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).head()[0] or 0
     # texts are looked up by id twice; a bucketed table saves moving them each time
     name = f"passages_{uuid.uuid4().hex}"
-    docs.select("doc_id", "text").write.bucketBy(max(8, -(-size // BUCKET_BYTES)), "doc_id").saveAsTable(name)
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    docs.select("doc_id", "text").write.bucketBy(min(max(8, -(-size // BUCKET_BYTES)), most), "doc_id").saveAsTable(name)
     texts = spark.table(name)
     found = texts.mapInArrow(_find_anchors, "doc_id long, gram long, stretch long, first int, last int, at int")
     by_gram = W.partitionBy("gram")
@@ -204,11 +205,13 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
     )
     spans = whole.unionByName(partly).groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("spans"))
     cut = _cut_column(with_text)("text", "spans")
-    return (
+    result = kept(
         texts.join(spans, texts["doc_id"].eqNullSafe(spans["doc_id"]), "left")
         .select(texts["doc_id"], cut.alias("c"))
         .select("doc_id", "c.n_bytes", "c.n_removed", "c.n_spans", "c.kept_sha256", *["c.kept"] * with_text)
     )
+    spark.sql(f"DROP TABLE {name}")
+    return result
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

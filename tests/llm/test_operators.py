@@ -371,6 +371,7 @@ def test_repeated_passages_match_brute_force(spark):
             seen.add(raw[at : at + 100])
         want[i] = np.frombuffer(raw, np.uint8)[~gone].tobytes()
     out = {r.doc_id: bytes(r.kept) for r in repeated_passages.remove_repeats(frame(spark, rows), with_text=True).collect()}
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("passages_")]
     assert out == want
 
 
