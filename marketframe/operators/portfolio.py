@@ -80,6 +80,7 @@ def monthly_weights(bars: DataFrame, market: str, window: int = WINDOW, recent:
     A month counts if ``window`` + 1 days lie before it. A symbol takes part if it has a bar by the day before the window, and one
     within the window's last ``recent`` days.
     """
+    bars = bars.where("date is not null")
     order = Window.orderBy("date")  # the market's days alone, one row per date
     days = bars.where(F.col("symbol") == market).select("date").distinct()
     days = days.select("date", (F.row_number().over(order) - 1).alias("day"), F.lag("date").over(order).alias("before"))
