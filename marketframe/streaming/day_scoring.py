@@ -122,7 +122,13 @@ class DayScoring:
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Store one micro-batch and bring the predictions that it touches up to date."""
-        events, batch = events.persist(), f"{batch_id:012d}"
+        events = events.persist()
+        try:
+            self._store(events, f"{batch_id:012d}")
+        finally:
+            events.unpersist()
+
+    def _store(self, events: DataFrame, batch: str) -> None:
         links = events.where("kind = 'link'").select("symbol", "date", "prev_date")
         if not events.where("kind <> 'link'").isEmpty():
             bars = events.where("kind = 'market'")
@@ -137,7 +143,6 @@ class DayScoring:
                 links = links.unionByName(touched.select("symbol", "date", "prev_date")).distinct()
         answers = checked_broadcast(self.days().withColumnRenamed("date", "prev_date"))
         write_batch(links.join(answers, "prev_date", "left").select("symbol", "date", "prev_date", "prediction"), self.prediction_path, batch)
-        events.unpersist()
 
     def run(self, events: DataFrame, checkpoint: str) -> DataFrame:
         """Consume all that both streams hold now, and return the predictions."""
