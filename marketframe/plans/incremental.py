@@ -37,7 +37,7 @@ def stream_bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     t = LandedTables(spark, data_dir)
     root = f"{checkpoint_root(spark)}/stream_bars_ingest/{state_key(spark, data_dir)}"
     store, checkpoint = BarStore(spark, f"{root}/store"), f"{root}/checkpoint"
-    ingest_stream(t.stream("raw_bars", max_files_per_trigger=1), t.instruments(), store, checkpoint)
+    ingest_stream(t.stream("raw_bars"), t.instruments(), store, checkpoint)
     return store.bars()
 
 
@@ -49,7 +49,7 @@ def score_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = PredictionSink(store)
     model = load_linear_model(t.model_weights(), SCORING_MODEL)
     instruments = t.instruments()
-    events = scoring_events(t.stream("raw_bars", max_files_per_trigger=1), instruments, model)
+    events = scoring_events(t.stream("raw_bars", max_bytes_per_trigger=1), instruments, model)
     query = (
         events.writeStream.foreachBatch(lambda b, i: sink_events(b, i, store, sink, model))
         .option("checkpointLocation", checkpoint)
@@ -70,7 +70,7 @@ def stream_macro_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{checkpoint_root(spark)}/stream_macro_scoring/{key}"
     name = f"daily_return_{re.sub('[^a-z0-9]', '_', key.lower())}"
     model = load_model(spark, name) if model_exists(spark, name) else fit_daily_return_model(t, name)
-    bars, releases = (t.stream(table, max_files_per_trigger=1) for table in ("raw_bars", "macro_releases"))
+    bars, releases = (t.stream(table, max_bytes_per_trigger=1) for table in ("raw_bars", "macro_releases"))
     scoring = DayScoring(spark, f"{root}/tables", model, POOLED_FEATURES, SERIES)
     return scoring.run(day_events(bars, t.instruments(), releases, MARKET, SERIES), f"{root}/checkpoint")
 

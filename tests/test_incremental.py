@@ -223,3 +223,13 @@ def test_state_does_not_depend_on_the_working_directory(spark, monkeypatch, tmp_
     monkeypatch.chdir(tmp_path)
     assert state_key(spark, "file:///landed/bars") == key
     assert state_key(spark, "/landed/bars") == state_key(spark, "file:/landed/bars")
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    folder, files = _landed_in_parts(4)
+    os.rename(folder, tmp_path / "raw_bars.parquet")
+    counts = []
+    stream = LandedTables(spark, str(tmp_path)).stream("raw_bars")
+    query = stream.writeStream.foreachBatch(lambda rows, _: counts.append(rows.count())).option("checkpointLocation", str(tmp_path / "checkpoint"))
+    query.trigger(availableNow=True).start().awaitTermination()
+    assert counts == [LandedTables(spark, os.path.join(data_root(), SOURCE)).raw_bars().count()]
