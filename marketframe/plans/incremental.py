@@ -49,7 +49,7 @@ def score_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = PredictionSink(store)
     model = load_linear_model(t.model_weights(), SCORING_MODEL)
     instruments = t.instruments()
-    events = scoring_events(t.stream("raw_bars", max_bytes_per_trigger=1), instruments, model)
+    events = scoring_events(t.stream("raw_bars"), instruments, model)
     query = (
         events.writeStream.foreachBatch(lambda b, i: sink_events(b, i, store, sink, model))
         .option("checkpointLocation", checkpoint)

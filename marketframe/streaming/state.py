@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,56 +34,43 @@ STATE_SCHEMA = (
 )
 
 
-def _predict(model: dict[str, float], bar: dict) -> float | None:
-    total = float(model.get("intercept", 0.0))
+def _predictions(model: dict[str, float], bars: pd.DataFrame) -> pd.Series:
+    """The model's answer for each bar, NaN where a value that it uses is missing."""
+    total = pd.Series(float(model.get("intercept", 0.0)), bars.index)
     for term, weight in model.items():
-        if term == "intercept":
-            continue
-        v = bar.get(term)
-        if v is None or (isinstance(v, float) and pd.isna(v)):
-            return None
-        total += float(weight) * float(v)
+        if term != "intercept":
+            total += float(weight) * (bars[term].astype(float) if term in bars else np.nan)
     return total
 
 
-def _order(bar: dict) -> tuple:
-    return (bar["fetched_at"], bar["delivery_id"])
-
-
 def score_symbol(model: dict[str, float]):
+    columns = [c.split(" ")[0] for c in EVENT_SCHEMA.split(", ")]
+    kept = [c.split(" ")[0] for c in STATE_SCHEMA.split(", ")]
+
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (symbol,) = key
-        latest = None
-        if state.exists:
-            (date, fetched_at, delivery_id, *vals) = state.get
-            latest = {"date": date, "fetched_at": fetched_at, "delivery_id": delivery_id, **dict(zip(BAR_VALUE_COLUMNS, vals))}
         winners = None
         for rows in batches:  # never more than one bar per date is held beside the rows being read
             rows = rows if winners is None else pd.concat([winners, rows], ignore_index=True)
             winners = rows.sort_values(["date", "fetched_at", "delivery_id"], kind="mergesort").groupby("date", sort=True).tail(1)
-        events = []
-        for row in winners.to_dict("records"):
-            row = {k: (None if isinstance(v, float) and pd.isna(v) else v) for k, v in row.items()}
-            events.append({**row, "kind": "bar", "prev_date": None, "predictions": None})
-            if latest is None or row["date"] > latest["date"]:
-                if latest is not None:
-                    events.append({"symbol": symbol, "date": row["date"], "kind": "scored", "prev_date": latest["date"], "predictions": _predict(model, latest)})
-                latest = row
-            elif row["date"] == latest["date"]:
-                if _order(row) > _order(latest):
-                    latest = row
-            else:
-                events.append({"symbol": symbol, "date": row["date"], "kind": "late", "prev_date": None, "predictions": None})
-        state.update(
-            (latest["date"], latest["fetched_at"], latest["delivery_id"], *[
-                None if latest.get(c) is None else float(latest[c]) for c in BAR_VALUE_COLUMNS
-            ])
-        )
-        out = pd.DataFrame(events)
-        for c in ["open", "high", "low", "close", "volume", "dividends", "stock_splits", "fetched_at", "delivery_id"]:
-            if c not in out.columns:
-                out[c] = None
-        yield out[[c.split(" ")[0] for c in EVENT_SCHEMA.split(", ")]]
+        yield winners.assign(kind="bar", volume=winners["volume"].astype("Int64")).reindex(columns=columns)
+        chain = winners[kept]
+        if state.exists:
+            latest = pd.DataFrame([state.get], columns=kept)
+            date, *order = latest.loc[0, ["date", "fetched_at", "delivery_id"]]
+            late = winners[winners["date"] < date]
+            if len(late):
+                yield late[["symbol", "date"]].assign(kind="late").reindex(columns=columns)
+            same = chain[chain["date"] == date]
+            if len(same) and tuple(same.iloc[0][["fetched_at", "delivery_id"]]) > tuple(order):
+                latest = same
+            newer = chain[chain["date"] > date]
+            chain = pd.concat([latest, newer], ignore_index=True) if len(newer) else latest
+        if len(chain) > 1:
+            before = chain.iloc[:-1].reset_index(drop=True)
+            scored = pd.DataFrame({"symbol": key[0], "date": chain["date"].to_numpy()[1:], "kind": "scored", "prev_date": before["date"]})
+            yield scored.assign(predictions=_predictions(model, before)).reindex(columns=columns)
+        last = chain.iloc[-1]
+        state.update((last["date"], last["fetched_at"], int(last["delivery_id"]), *[None if pd.isna(last[c]) else float(last[c]) for c in BAR_VALUE_COLUMNS]))
 
     return step
 
