@@ -70,7 +70,7 @@ def stream_macro_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{checkpoint_root(spark)}/stream_macro_scoring/{key}"
     name = f"daily_return_{re.sub('[^a-z0-9]', '_', key.lower())}"
     model = load_model(spark, name) if model_exists(spark, name) else fit_daily_return_model(t, name)
-    bars, releases = (t.stream(table, max_bytes_per_trigger=1) for table in ("raw_bars", "macro_releases"))
+    bars, releases = (t.stream(table) for table in ("raw_bars", "macro_releases"))
     scoring = DayScoring(spark, f"{root}/tables", model, POOLED_FEATURES, SERIES)
     return scoring.run(day_events(bars, t.instruments(), releases, MARKET, SERIES), f"{root}/checkpoint")
 
