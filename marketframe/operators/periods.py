@@ -13,6 +13,10 @@ LEAST = 60
 PENALTY = 3.0
 
 
+#: Places whose best cuts are looked for together; their arrays fit a processor's cache.
+TOGETHER = 12
+
+
 class _Residuals:
     """Squared residuals of the regression over any stretch of rows, from running sums."""
 
@@ -21,14 +25,22 @@ class _Residuals:
         self.sums = np.concatenate([np.zeros((5, 1)), np.cumsum([x, y, x * x, x * y, y * y], axis=1)], axis=1)
         self.spread = self.sums[2, -1] / len(x)
 
-    def between(self, start: int, ends: np.ndarray) -> np.ndarray:
-        """Sum of squares from row ``start`` up to each of ``ends``; what rounding leaves of a perfect fit is 0."""
-        n = ends - start
-        sx, sy, sxx, sxy, syy = self.sums[:, ends] - self.sums[:, [start]]
-        sxx, sxy, syy = sxx - sx * sx / n, sxy - sx * sy / n, syy - sy * sy / n
-        varies = sxx > 1e-12 * n * self.spread
-        left = syy - np.where(varies, sxy * sxy / np.where(varies, sxx, 1), 0)
-        return np.where(left > 1e-12 * np.maximum(syy, self.sums[4, -1] * 1e-3), left, 0)
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Sum of squares from each of ``starts`` (a row) up to each of ``ends`` (a column); what rounding leaves of a perfect fit is 0."""
+        n = (ends - starts[:, None]).astype(float)
+        sx, sy, sxx, sxy, syy = (each[ends] - each[starts, None] for each in self.sums)
+        share = sx / n
+        sxx -= share * sx
+        sxy -= share * sy
+        syy -= sy * sy / n
+        n *= 1e-12 * self.spread
+        varies = sxx > n
+        if varies.all():
+            left = syy - sxy * sxy / sxx
+        else:
+            left = syy - np.where(varies, sxy * sxy / np.where(varies, sxx, 1), 0)
+        left[left <= 1e-12 * np.maximum(syy, self.sums[4, -1] * 1e-3)] = 0
+        return left
 
 
 def cut(x: np.ndarray, y: np.ndarray, least: int = LEAST, penalty: float = PENALTY) -> list[int]:
@@ -37,24 +49,30 @@ def cut(x: np.ndarray, y: np.ndarray, least: int = LEAST, penalty: float = PENAL
     The best cut of the rows from any place on consists of a first period and the best cut of
     what follows, so it is found from the end of the series backwards. An end that loses
     against a cut at this place even without paying for it can't win for earlier places either, and is dropped.
+    A period has ``least`` rows at least, so neighbouring places don't depend on each other and are solved together.
     """
     n = len(x)
     residuals = _Residuals(x, y)
-    price = penalty * np.log(n) * residuals.between(0, np.array([n]))[0] / n
+    price = penalty * np.log(n) * residuals.between(np.array([0]), np.array([n]))[0, 0] / n
     cost, periods, following = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.full(n + 1, n)
     cost[n] = 0
     usable_until = np.full(n + 1, -1)  # the first row from which on a place may still end a period
-    for start in range(n - least, -1, -1):
-        ends = np.arange(start + least, n + 1)
-        ends = ends[np.isfinite(cost[ends]) & (usable_until[ends] <= start)]
-        without = residuals.between(start, ends) + cost[ends]
+    together = min(least, TOGETHER)
+    for last in range(n - least, -1, -together):
+        places = np.arange(last, max(last - together, -1), -1)
+        ends = np.arange(places[-1] + least, n + 1)
+        ends = ends[np.isfinite(cost[ends]) & (usable_until[ends] <= last)]
+        without = residuals.between(places, ends) + cost[ends]
+        near_ends = np.searchsorted(ends, last + least)  # only these may be too near to some of the places
+        without[:, :near_ends][ends[:near_ends] - places[:, None] < least] = np.inf
         total = without + price
         # of equal cuts the one with fewer periods counts, then the one whose second period starts earlier
-        near = total <= total.min() * (1 + 1e-12)
-        best = np.flatnonzero(near)[np.argmin(periods[ends[near]])]
-        cost[start], periods[start], following[start] = total[best], periods[ends[best]] + 1, ends[best]
-        lost = ends[(without > cost[start] * (1 + 1e-9)) & (ends < n)]
-        usable_until[lost] = np.maximum(usable_until[lost], start - least + 1)
+        near = total <= total.min(axis=1, keepdims=True) * (1 + 1e-12)
+        best = np.where(near, periods[ends], n + 1).argmin(axis=1)
+        cost[places], periods[places], following[places] = total[np.arange(len(places)), best], periods[ends[best]] + 1, ends[best]
+        lost = (without > cost[places, None] * (1 + 1e-9)) & np.isfinite(without) & (ends < n)
+        first = places[lost.argmax(axis=0)] - least + 1
+        usable_until[ends] = np.maximum(usable_until[ends], np.where(lost.any(axis=0), first, -1))
     starts = [0]
     while n >= least and following[starts[-1]] < n:
         starts.append(int(following[starts[-1]]))

@@ -86,3 +86,11 @@ def test_planted_bends_and_effects_are_recovered(spark):
     assert x["holiday", first] == pytest.approx(0.03, abs=0.002) and x["level", first] == pytest.approx(4.01, abs=0.02)
     one = {r.term: r.value for r in out if r.symbol == "ONE"}
     assert one["level"] + one["weekday_0"] == pytest.approx(np.log(2)) and {r.symbol for r in out} == {"X", "ONE", "TWO"}
+
+
+def test_neighbouring_places_are_solved_together(monkeypatch):
+    calls = []
+    between = periods._Residuals.between
+    monkeypatch.setattr(periods._Residuals, "between", lambda self, *args: calls.append(1) or between(self, *args))
+    x = np.random.default_rng(4).normal(size=600)
+    assert periods.cut(x, np.where(np.arange(600) < 250, x, -x)) == [0, 250] and len(calls) < 600 / 5
