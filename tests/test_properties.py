@@ -3,9 +3,12 @@
 import datetime as dt
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from marketframe.operators import windows as W
 from marketframe.operators.asof import attach_macro
 from marketframe.plans import bars, macro
 from marketframe.plans.features import feature_table, training_rows
@@ -71,3 +74,19 @@ def test_results_ignore_partitioning(spark, tables):
         ["XCPI"],
     ).select("symbol", "date", "target", F.col("date_xcpi").alias("cpi_obs_date"), F.col("value_xcpi").alias("cpi_value"))
     assert _same(a, b)
+
+
+def test_trailing_correlations_match_one_window_at_a_time(spark):
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame({"symbol": ["A"] * 150 + ["B"] * 2, "date": [*range(150), 1, 2], "y": rng.normal(size=152), "x": rng.normal(size=152)})
+    rows.loc[30:60, "x"] = 0.1
+    rows.loc[rng.random(152) < 0.2, "y"] = np.nan
+    table = spark.createDataFrame(rows).replace(float("nan"), None)
+    out = W.rolling_correlation(table, "y", "x", 20)
+    assert "Window" not in out._jdf.queryExecution().executedPlan().toString()
+    for symbol, found in out.toPandas().sort_values("date").groupby("symbol"):
+        for i in range(len(found)):
+            both = found.iloc[max(0, i - 19) : i + 1][["y", "x"]].dropna()
+            expected = both.y.corr(both.x) if len(both) > 1 and both.x.nunique() > 1 else np.nan
+            assert found.n_pairs.iloc[i] == len(both)
+            assert found.corr_20.iloc[i] == pytest.approx(expected, abs=1e-12, nan_ok=True)
