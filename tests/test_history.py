@@ -1,15 +1,17 @@
 """Past states of the bars table, rebuilt from its history."""
 
 import datetime as dt
+import re
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from marketframe import schemas
 from marketframe.operators import calendar
 from marketframe.plans import bars
 from marketframe.sources.bars import ingest_bars
-from marketframe.sources.history import bars_as_of
+from marketframe.sources.history import bar_versions, bars_as_of
 from marketframe.sources.tables import LandedTables
 from tests.conftest import data_root
 
@@ -38,3 +40,13 @@ def test_yearly_pattern_is_removed(spark):
     # the mean of a year holds one December, so adjusted months all show the level of the whole year
     assert len(m) == 47 and m.adjusted.tolist() == pytest.approx([6.0] * 47) and m.trend.isna().sum() == 12 + 12
     assert out[out.series_id == "SHORT"].adjusted.isna().all()
+
+
+def test_versions_of_a_symbol_are_shared_by_many_tasks(spark):
+    day = dt.datetime(2024, 1, 1)
+    rows = [("A", day + dt.timedelta(days=i), 2.0, 2.0, 1.0, 1.0 + k, 5, 0.0, 1.0, k, day + dt.timedelta(days=i + k)) for i in range(60) for k in range(2)]
+    raw = spark.createDataFrame(rows, schemas.RAW_BARS)
+    found = bar_versions(raw, spark.createDataFrame([("A", "UTC")], "symbol string, zone string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\((.*), \d+\), REPARTITION", re.sub(r"#\d+", "", plan)) == ["symbol, date"]
+    assert found.count() == 120
