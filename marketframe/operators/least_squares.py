@@ -100,10 +100,13 @@ class Moments:
 def moment_columns(target: str, features: Sequence[str]) -> list[Column]:
     """Aggregates for :class:`Moments` over rows that have all the values."""
     values = [F.col(c).cast("double") for c in (target, *features)]
+    places = range(len(values))
+    # the same expression on both sides of the diagonal, so that Spark computes it once
+    cov = [F.covar_pop(values[min(i, j)], values[max(i, j)]) for i in places for j in places]
     return [
         F.count("*").alias("n"),
         F.array(*map(F.avg, values)).alias("mean"),
-        F.array(*[F.covar_pop(a, b) for a in values for b in values]).alias("cov"),
+        F.array(*cov).alias("cov"),
         F.array(*map(F.min, values[1:])).alias("low"),
         F.array(*map(F.max, values[1:])).alias("high"),
     ]

@@ -67,7 +67,8 @@ def link_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 def day_events(raw_bars: DataFrame, instruments: DataFrame, releases: DataFrame, market: str, series: Sequence[str]) -> DataFrame:
     """Both streams as one: links between a symbol's days, bars of the market, and publications of ``series``."""
-    dated = with_zone(valid_bars(raw_bars), instruments).withColumn("date", local_date("bar_time", "zone")).where("date is not null")
+    timed = valid_bars(raw_bars).where("bar_time is not null")
+    dated = with_zone(timed, instruments).withColumn("date", local_date("bar_time", "zone"))
     days = dated.select("symbol", F.unix_date("date").alias("day"))
     links = (
         days.mapInArrow(distinct_rows, days.schema)

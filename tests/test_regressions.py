@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe.operators import calendar, refitting
-from marketframe.operators.least_squares import Moments, fits
+from marketframe.operators.least_squares import Moments, fits, moment_columns
 from marketframe.plans import regressions
 from marketframe.sources.models import load_model, save_model
 from marketframe.sources.tables import LandedTables
@@ -207,3 +207,10 @@ def test_fits_on_landed_tables_equal_separate_ones(spark, folder):
     one = fits(rows, [], "returns", regressions.POOLED_FEATURES).head()
     whole = separate_fit(df, regressions.POOLED_FEATURES, "returns")
     assert one.coef[0] == pytest.approx(whole(dict.fromkeys(regressions.POOLED_FEATURES, 0.0)), rel=1e-6)
+
+
+def test_covariances_are_the_same_on_both_sides_of_the_diagonal(spark):
+    rows = spark.range(5000).selectExpr("sin(id) as y", "cos(id * 3) + 7 as a", "sqrt(id) as b", "ln(id + 1) as c")
+    cov = np.reshape(rows.agg(*moment_columns("y", ["a", "b", "c"])).head()["cov"], (4, 4))
+    assert (cov == cov.T).all()
+    assert np.allclose(cov, np.cov(rows.toPandas().to_numpy().T, bias=True))
