@@ -17,18 +17,17 @@ def typed_records(export: DataFrame, declared: T.StructType) -> DataFrame:
     missing values and become null.
     """
     export = normalize_columns(export)
-    typed, misfits = [], []
-    for field in declared:
-        text = F.nullif(F.col(field.name), F.lit(""))
-        if isinstance(field.dataType, T.StringType):
-            typed.append(text.alias(field.name))
-            continue
-        text = F.nullif(text, F.lit("NaN"))
-        value = text.try_cast(field.dataType)
-        typed.append(value.alias(field.name))
-        wrong = F.struct(F.lit(field.name).alias("column"), text.alias("text"))
-        misfits.append(F.when(text.isNotNull() & value.isNull(), wrong))
-    return export.select(*typed, F.array_compact(F.array(*misfits)).alias("misfits"))
+    numbers_and_times = [f for f in declared if not isinstance(f.dataType, T.StringType)]
+    missing = {f.name: ("", "NaN") if f in numbers_and_times else ("",) for f in declared}
+    texts = export.select(*[F.when(~F.col(c).isin(*none), F.col(c)).alias(c) for c, none in missing.items()])
+    values = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in declared]
+    # inline keeps Spark from moving a filter on the misfits below this step, where it would make and cast every text anew
+    records = texts.select(F.inline(F.array(F.struct(*values, F.struct(*[f.name for f in numbers_and_times]).alias("_texts")))))
+    misfits = [
+        F.when(F.col("_texts")[f.name].isNotNull() & F.col(f.name).isNull(), F.struct(F.lit(f.name).alias("column"), F.col("_texts")[f.name].alias("text")))
+        for f in numbers_and_times
+    ]
+    return records.select(*declared.names, F.array_compact(F.array(*misfits)).alias("misfits"))
 
 
 def conform(export: DataFrame, declared: T.StructType, misfit_table: str) -> DataFrame:

@@ -91,6 +91,13 @@ def test_text_table_conforms(spark):
     assert apart == {"B": [("last_price", "#ERR"), ("volume", "1.5")], "C": [("date", "soon")]}
 
 
+def test_each_text_is_cast_once(spark):
+    export = spark.range(3).selectExpr("'A' as Symbol", "concat(id, '.5') as Price")
+    fit = conform.conform(export, T.StructType.fromDDL("symbol string, price double"), "misfits_of_casts")
+    plan = fit._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("try_cast("), plan.count("concat(")) == (1, 1)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize(
     "job",
