@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe import schemas
-from marketframe.operators import sizing
+from marketframe.operators import sizing, splits
 from marketframe.operators.asof import attach_macro
 from marketframe.sources.bars import ingest_bars
 
@@ -27,7 +27,7 @@ def exact_macro(bars):
     return attach_macro(bars.select("symbol", "date"), reduced, ["X"], mode="exact")
 
 
-@pytest.mark.parametrize("job", [exact_macro])
+@pytest.mark.parametrize("job", [exact_macro, splits.chronological_split])
 def test_tasks_stay_small(bars, job):
     out = job(bars)
     # the hash keeps Spark from leaving out columns
