@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketframe import schemas
 from marketframe.operators import sizing, splits
+from marketframe.operators import windows as W
 from marketframe.operators.asof import attach_macro
 from marketframe.sources.bars import ingest_bars
 
@@ -27,7 +28,11 @@ def exact_macro(bars):
     return attach_macro(bars.select("symbol", "date"), reduced, ["X"], mode="exact")
 
 
-@pytest.mark.parametrize("job", [exact_macro, splits.chronological_split])
+def filled_close(bars):
+    return W.forward_fill(bars.select("symbol", "date", "close"), ["close"], suffix="_filled")
+
+
+@pytest.mark.parametrize("job", [exact_macro, splits.chronological_split, filled_close])
 def test_tasks_stay_small(bars, job):
     out = job(bars)
     # the hash keeps Spark from leaving out columns
