@@ -62,7 +62,7 @@ def attach_traded_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     traded = bars.groupBy("symbol").agg(F.sum(F.col("close") * F.col("volume")).alias("traded")).where("traded > 0")
     top = traded.groupBy(suffix).agg(F.max(F.struct("traded", "symbol")).alias("top")).select("top.*")
     peers = [row.symbol for row in top.orderBy(F.desc("traded"), "symbol").limit(PEERS).collect()]
-    return attach_peers(bars.select("symbol", "date"), bars, peers)
+    return attach_peers(bars.select("symbol", "date"), bars, peers, by_day=True)
 
 
 def relationship_periods(spark: SparkSession, data_dir: str) -> DataFrame:

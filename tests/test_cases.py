@@ -82,6 +82,7 @@ def test_peer_returns_use_the_peer_calendar(spark):
     peer = spark.createDataFrame([("^P", d, c, c, c, c, 1, 0.0, 0.0) for d, c in peer_days], cols)
     out = attach_peers(spine, peer, ["^P"])
     assert _close(_by_date(out, "returns_p"), [None, None, 0.10, 0.50, None])
+    assert out.orderBy("date").collect() == attach_peers(spine, peer, ["^P"], by_day=True).orderBy("date").collect()
 
 
 @pytest.mark.parametrize("n,sizes", [(1, (0, 0, 1)), (10, (7, 1, 2)), (90, (62, 13, 15)), (100, (70, 15, 15))])

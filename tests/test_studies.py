@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.operators import conditions, selection
@@ -105,3 +106,11 @@ def test_each_text_is_cast_once(spark):
 )
 def test_studies_run_on_landed_tables(spark, job, folder):
     assert job(spark, f"{data_root()}/{folder}").count() > 0
+
+
+def test_traded_peers_come_day_by_day(spark):
+    """A file then holds the peers' many values once per day, not once per row."""
+    out = studies.attach_traded_peers(spark, f"{data_root()}/sf0.001")
+    rows = out.select("date", F.spark_partition_id().alias("task"), F.hash(*out.columns)).collect()
+    days = [(r.task, r.date) for r in rows]
+    assert len(set(days)) > 100 and days == sorted(days)
