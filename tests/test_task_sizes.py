@@ -1,6 +1,7 @@
 """The rows that meet in one task don't grow with the table."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,3 +40,11 @@ def test_tasks_stay_small(bars, job):
     tasks = out.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max(F.hash(*out.columns))).collect()
     assert sum(t.n for t in tasks) == 1200
     assert max(t.n for t in tasks) <= 300
+
+
+@pytest.mark.parametrize("job", [filled_close])
+def test_every_shuffle_of_a_long_table_follows_its_rows(bars, job):
+    plan = job(bars)._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", plan)
+    assert any("bar_time" in keys for keys, _ in shuffles)
+    assert all(int(n) == 1200 / sizing.ROWS_PER_TASK for _, n in shuffles), shuffles
