@@ -42,7 +42,7 @@ def test_tasks_stay_small(bars, job):
     assert max(t.n for t in tasks) <= 300
 
 
-@pytest.mark.parametrize("job", [filled_close])
+@pytest.mark.parametrize("job", [splits.chronological_split, filled_close])
 def test_every_shuffle_of_a_long_table_follows_its_rows(bars, job):
     plan = job(bars)._jdf.queryExecution().executedPlan().toString()
     shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", plan)
